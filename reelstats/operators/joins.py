@@ -1,0 +1,21 @@
+"""Join helpers with a checked broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows below which a lookup table is shipped whole to every task.
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Broadcast ``df`` only after counting that it holds at most ``max_rows``
+    rows; otherwise return it unchanged so the planner picks a shuffle join.
+
+    The count reads at most ``max_rows + 1`` rows. Use it for reference tables
+    (the ZIP file) whose size is bounded by nature but not by the data promise.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
