@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelstats.functions import first_character
 from reelstats.operators.prepare import movie_genre_rows, movie_title_year, title_copies
-from reelstats.operators.stats import movie_stats
+from reelstats.operators.stats import as_movie_stats
 
 
 def distinct_genres(movies: DataFrame) -> DataFrame:
@@ -39,12 +39,12 @@ def movie_count_by_year(movies: DataFrame) -> DataFrame:
             .orderBy(F.col("year").asc_nulls_first()))
 
 
-def movie_avg_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+def movie_avg_ratings(ratings_or_stats: DataFrame, movies: DataFrame) -> DataFrame:
     """movie_id, title, year, avg_rating for every rated, catalogued movie,
     best first. Ratings are summed per movie before the catalogue join; the
     mean is the same whatever number of identical movies rows pair with them.
     """
-    per_movie = movie_stats(ratings).select("movie_id", "rating_sum", "rating_count")
+    per_movie = as_movie_stats(ratings_or_stats).select("movie_id", "rating_sum", "rating_count")
     titled = per_movie.join(title_copies(movies, with_year=True), "movie_id")
     avg = F.try_divide(F.col("rating_sum").cast("double"), F.col("rating_count"))
     return (titled.select("movie_id", "title", "year", avg.alias("avg_rating"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.operators.prepare import genre_title_copies, title_copies
-from reelstats.operators.stats import movie_stats
+from reelstats.operators.stats import as_movie_stats
 
 DEFAULT_N = 10
 
@@ -56,8 +56,7 @@ def rated_per_segment(stats: DataFrame, movies: DataFrame, segment: str, n: int
 
 
 def _genre_pairs(ratings_or_stats: DataFrame, movies: DataFrame) -> DataFrame:
-    per_movie = ratings_or_stats if "rated_views" in ratings_or_stats.columns else movie_stats(ratings_or_stats)
-    return per_movie.join(genre_title_copies(movies), "movie_id")
+    return as_movie_stats(ratings_or_stats).join(genre_title_copies(movies), "movie_id")
 
 
 def viewed_per_genre(ratings_or_stats: DataFrame, movies: DataFrame, n: int = DEFAULT_N) -> DataFrame:
@@ -79,8 +78,7 @@ def top_viewed(ratings_or_stats: DataFrame, movies: DataFrame, n: int = DEFAULT_
     """rank, movie_id, title, views: the n most-rated ids over all rows, cut
     *before* titles are attached, so an id missing from the catalogue is lost
     and an id with two titles gives two rows."""
-    per_movie = ratings_or_stats if "views" in ratings_or_stats.columns else movie_stats(ratings_or_stats)
-    top = (per_movie.select("movie_id", "views")
+    top = (as_movie_stats(ratings_or_stats).select("movie_id", "views")
            .orderBy(F.col("views").desc(), F.col("movie_id")).limit(n))
     # At most n rows: ranking them in one partition is free.
     ranked = top.withColumn("rank", F.row_number().over(
@@ -113,7 +111,7 @@ def top_rated(movie_avgs: DataFrame, n: int = 20) -> DataFrame:
 
 def movie_avg_with_support(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """movie_id, title, year, avg_rating, rating_count per catalogued movie."""
-    per_movie = movie_stats(ratings).select("movie_id", "rating_sum", "rating_count")
+    per_movie = as_movie_stats(ratings).select("movie_id", "rating_sum", "rating_count")
     titled = per_movie.join(title_copies(movies, with_year=True), "movie_id")
     avg = F.try_divide(F.col("rating_sum").cast("double"), F.col("rating_count"))
     return titled.select("movie_id", "title", "year", avg.alias("avg_rating"), "rating_count")

@@ -42,6 +42,14 @@ def movie_stats(ratings: DataFrame) -> DataFrame:
         F.count("rating").alias("rating_count"))
 
 
+def as_movie_stats(ratings_or_stats: DataFrame) -> DataFrame:
+    """``movie_stats`` of a ratings table, or the argument itself when it
+    already is one (so reports can start from stored statistics)."""
+    if "rated_views" in ratings_or_stats.columns:
+        return ratings_or_stats
+    return movie_stats(ratings_or_stats)
+
+
 def dimension_stats(ratings: DataFrame, segments: DataFrame, dimension: str) -> DataFrame:
     """segment, movie_id, views, rating_sum, rating_count for one user
     dimension. Ratings whose user is unknown drop out (inner join)."""

@@ -82,6 +82,20 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         return self.read(name, schema)
 
+    def read_all(self, name: str, schema: StructType, run_ids: set[str] | None = None) -> DataFrame:
+        """Every committed part of an append-only table (optionally only the
+        parts written under ``run_ids``), with its declared schema."""
+        paths = [f"{self.root}/{name}/{e.version}" for e in self._entries(name)
+                 if run_ids is None or e.run_id in run_ids]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.format(self.fmt).options(**self.options).schema(schema).load(paths)
+
+    def append(self, name: str, df: DataFrame, schema: StructType | None = None,
+               run_id: str = "") -> int:
+        """Add ``df`` as a new part of an append-only table; see read_all."""
+        return self.write(name, df, schema, run_id)
+
     def write(self, name: str, df: DataFrame, schema: StructType | None = None,
               run_id: str = "", partition_by: list[str] | None = None) -> int:
         """Store ``df`` as the new version of ``name``; return its stored row count."""
