@@ -21,7 +21,8 @@ def data_root() -> str:
 def spark():
     session = build_session("local[8]", "reelstats-tests", {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "8g",
+        "spark.ui.showConsoleProgress": "false",
     })
     session.sparkContext.setLogLevel("ERROR")
     # Tests have no cluster folder: give the session a private checkpoint folder.
