@@ -20,14 +20,15 @@ def _fields(feed_lines: DataFrame) -> DataFrame:
     return feed_lines.withColumn("_fields", split_fields(F.col("line")))
 
 
-def parse_lines(feed_lines: DataFrame, feed: str) -> DataFrame:
+def parse_lines(feed_lines: DataFrame, feed: str, dedupe: bool = True) -> DataFrame:
     """Valid lines of one feed as typed rows: drop_id, line_no, received_at
-    and the feed's columns; one row per (drop_id, line_no)."""
+    and the feed's columns; one row per (drop_id, line_no) unless
+    ``dedupe`` is off (for consumers that are insensitive to copies)."""
     rule = FEED_RULES[feed]
     rows = _fields(feed_lines.filter(F.col("feed") == feed))
     valid = rows.filter(F.coalesce(rule.is_valid(F.col("_fields")), F.lit(False)))
-    return (valid.select("drop_id", "line_no", "received_at", *rule.columns(F.col("_fields")))
-            .dropDuplicates(KEY))
+    parsed = valid.select("drop_id", "line_no", "received_at", *rule.columns(F.col("_fields")))
+    return parsed.dropDuplicates(KEY) if dedupe else parsed
 
 
 def parse_rating_lines(feed_lines: DataFrame) -> DataFrame:

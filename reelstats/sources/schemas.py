@@ -5,7 +5,7 @@ string, an empty table still has columns, and a drifted file fails loudly.
 """
 
 from pyspark.sql.types import (
-    ArrayType, BooleanType, DoubleType, IntegerType, LongType, StringType,
+    ArrayType, BooleanType, DateType, DoubleType, IntegerType, LongType, StringType,
     StructField, StructType, TimestampType,
 )
 
@@ -17,6 +17,7 @@ def struct_of(*fields: tuple) -> StructType:
 S, L, I, D = StringType(), LongType(), IntegerType(), DoubleType()
 TS = TimestampType()
 BOOL = BooleanType()
+DATE = DateType()
 
 MOVIES = struct_of(("movie_id", L), ("raw_title", S), ("raw_genres", S))
 USERS = struct_of(("user_id", L), ("gender", S), ("age", I), ("occupation", I), ("zipcode", S))
