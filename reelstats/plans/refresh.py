@@ -20,6 +20,7 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,12 +93,19 @@ class BaseTables:
 
 
 class _Run:
-    """Writes each table once per run and hands back its stored copy."""
+    """Writes each table once per run and hands back its stored copy.
 
-    def __init__(self, spark: SparkSession, store: TableStore, run_id: str, resume: bool):
+    Tables that do not depend on each other are written as concurrent Spark
+    jobs from a few driver threads, so small reports share the executors
+    instead of queueing one after another.
+    """
+
+    def __init__(self, spark: SparkSession, store: TableStore, run_id: str, resume: bool,
+                 parallel: int = 4):
         self.spark, self.store, self.run_id = spark, store, run_id
         self.done = store.stored_tables(run_id) if resume else {}
         self.counts: dict[str, int] = {}
+        self.parallel = parallel
 
     def table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         schema = REPORT_SCHEMAS[name]
@@ -107,6 +115,11 @@ class _Run:
             self.counts[name] = self.store.write(name, build(), schema, self.run_id)
         return self.store.read(name, schema)
 
+    def tables(self, builds: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+        with ThreadPoolExecutor(max_workers=self.parallel) as pool:
+            futures = {name: pool.submit(self.table, name, build) for name, build in builds.items()}
+            return {name: f.result() for name, f in futures.items()}
+
 
 def refresh(spark: SparkSession, inputs: Inputs, store_root: str, run_id: str = "",
             resume: bool = False, n: int = lb.DEFAULT_N) -> DataFrame:
@@ -116,39 +129,41 @@ def refresh(spark: SparkSession, inputs: Inputs, store_root: str, run_id: str =
     run = _Run(spark, store, run_id, resume)
 
     base = BaseTables(inputs).clean()
-    run.counts.update(base.store(store, run_id, skip=set(run.done)))
-    for name in BASE_TABLES:
-        if name in run.done:
-            run.counts[name] = run.done[name]
-
     movies = inputs.movies
     segments = prepare.user_segments(inputs.users, prepare.zip_state_lookup(inputs.zip_codes))
-    per_movie = run.table("_movie_stats", lambda: movie_stats(inputs.ratings))
-    stats = run.table("_segment_movie_stats", lambda: segment_movie_stats(inputs.ratings, segments))
-
-    run.table("distinct_genres", lambda: catalog.distinct_genres(movies))
-    run.table("distinct_years", lambda: catalog.distinct_years(movies))
-    run.table("movie_count_by_genre", lambda: catalog.movie_count_by_genre(movies))
-    run.table("movie_count_by_year", lambda: catalog.movie_count_by_year(movies))
-    run.table("movie_avg_ratings", lambda: catalog.movie_avg_ratings(per_movie, movies))
-    run.table("top_viewed", lambda: lb.top_viewed(per_movie, movies, n))
+    first = run.tables({
+        **{name: (lambda n=name: base.cleaned[n]) for name in BASE_TABLES},
+        "_movie_stats": lambda: movie_stats(inputs.ratings),
+        "_segment_movie_stats": lambda: segment_movie_stats(inputs.ratings, segments),
+    })
+    per_movie, stats = first["_movie_stats"], first["_segment_movie_stats"]
     gender, age = stats_of(stats, "gender"), stats_of(stats, "age_band")
-    run.table("top_viewed_by_gender", lambda: lb.viewed_per_segment(gender, movies, "gender", n, ["M", "F"]))
-    run.table("top_rated_by_gender", lambda: lb.rated_per_segment(gender, movies, "gender", n, ["M", "F"]))
-    run.table("top_viewed_by_genre", lambda: lb.viewed_per_genre(per_movie, movies, n))
-    run.table("top_rated_by_genre", lambda: lb.rated_per_genre(per_movie, movies, n))
-    run.table("top_viewed_by_age", lambda: lb.viewed_per_segment(age, movies, "age_band", n, AGE_BANDS))
-    run.table("top_rated_by_age", lambda: lb.rated_per_segment(age, movies, "age_band", n, AGE_BANDS))
 
     # The distributions must account for the same ratings before any is stored.
     built = {report: dist.genre_distribution(stats_of(stats, dimension), movies, segment)
              for report, (dimension, segment) in dist.DISTRIBUTIONS.items()}
     if any(report not in run.done for report in built):
         dist.assert_consistent(dist.distribution_totals(built))
-    for report, (dimension, segment) in dist.DISTRIBUTIONS.items():
-        stored = run.table(report, lambda r=report: built[r])
-        leader = report.replace("_genre_distribution", "_top_genre")
-        run.table(leader, lambda s=stored, c=segment: dist.top_genre(s, c))
+
+    second = run.tables({
+        "distinct_genres": lambda: catalog.distinct_genres(movies),
+        "distinct_years": lambda: catalog.distinct_years(movies),
+        "movie_count_by_genre": lambda: catalog.movie_count_by_genre(movies),
+        "movie_count_by_year": lambda: catalog.movie_count_by_year(movies),
+        "movie_avg_ratings": lambda: catalog.movie_avg_ratings(per_movie, movies),
+        "top_viewed": lambda: lb.top_viewed(per_movie, movies, n),
+        "top_viewed_by_gender": lambda: lb.viewed_per_segment(gender, movies, "gender", n, ["M", "F"]),
+        "top_rated_by_gender": lambda: lb.rated_per_segment(gender, movies, "gender", n, ["M", "F"]),
+        "top_viewed_by_genre": lambda: lb.viewed_per_genre(per_movie, movies, n),
+        "top_rated_by_genre": lambda: lb.rated_per_genre(per_movie, movies, n),
+        "top_viewed_by_age": lambda: lb.viewed_per_segment(age, movies, "age_band", n, AGE_BANDS),
+        "top_rated_by_age": lambda: lb.rated_per_segment(age, movies, "age_band", n, AGE_BANDS),
+        **{report: (lambda r=report: built[r]) for report in built},
+    })
+    run.tables({
+        report.replace("_genre_distribution", "_top_genre"): (lambda s=second[report], c=segment: dist.top_genre(s, c))
+        for report, (_, segment) in dist.DISTRIBUTIONS.items()
+    })
 
     rows = [(name, run.counts[name]) for name in STORED_TABLES]
     return spark.createDataFrame(rows, S.TABLE_COUNT)

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from reelstats.operators import catalog, distributions as dist, leaderboards as lb
 from reelstats.operators import lookups, prepare, quality
 from reelstats.operators.stats import dimension_stats, segment_movie_stats as _stats
+from reelstats.session import new_work_dir
 from reelstats.sources.tables import load_inputs
+from reelstats.sources.text import read_lines, write_sorted_lines
 
 N = lb.DEFAULT_N
 
@@ -277,3 +279,12 @@ def malformed_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmatched_user_zips(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = load_inputs(spark, data_dir)
     return quality.unmatched_user_zips(inp.users, inp.table("zip_codes"))
+
+
+# -- exports ----------------------------------------------------------------
+def export_distinct_genres(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write the distinct genres as sorted text lines (to ``path``, or a new
+    folder under the shared folder) and return the lines written."""
+    target = path or new_work_dir(spark, "export/distinct_genres")
+    write_sorted_lines(distinct_genres(spark, data_dir), "genre", target)
+    return read_lines(spark, target)

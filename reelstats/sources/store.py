@@ -14,11 +14,12 @@ passed through.
 
 from __future__ import annotations
 
+import threading
 import time
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,6 +33,9 @@ class TableStore:
         self.root = root.rstrip("/")
         self.fmt = fmt
         self.options = options or {}
+        # Manifest rows, loaded once; this object appends its own commits.
+        self._known: list | None = None
+        self._lock = threading.Lock()
 
     # -- manifest -------------------------------------------------------------
     @property
@@ -40,20 +44,27 @@ class TableStore:
 
     def manifest(self) -> DataFrame:
         try:
-            return self.spark.read.schema(S.MANIFEST).parquet(self.manifest_path)
+            # One folder per commit, so concurrent writers never share a
+            # committer's temporary folder.
+            return self.spark.read.schema(S.MANIFEST).parquet(f"{self.manifest_path}/*")
         except Exception as err:  # no manifest yet: nothing stored
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
                 return self.spark.createDataFrame([], S.MANIFEST)
             raise
 
+    def refresh_manifest(self) -> None:
+        """Forget the cached manifest (after another writer committed)."""
+        self._known = None
+
     def _entries(self, name: str | None = None, run_id: str | None = None) -> list:
-        m = self.manifest()
-        if name is not None:
-            m = m.filter(F.col("table_name") == name)
-        if run_id is not None:
-            m = m.filter(F.col("run_id") == run_id)
-        # The manifest holds one small row per committed write.
-        return m.orderBy(F.col("version").desc()).collect()
+        with self._lock:
+            if self._known is None:
+                # The manifest holds one small row per committed write.
+                self._known = self.manifest().collect()
+            known = list(self._known)
+        rows = [r for r in known
+                if (name is None or r.table_name == name) and (run_id is None or r.run_id == run_id)]
+        return sorted(rows, key=lambda r: r.version, reverse=True)
 
     def stored_tables(self, run_id: str | None = None) -> dict[str, int]:
         """Newest row count of each table committed (by ``run_id`` if given)."""
@@ -103,16 +114,20 @@ class TableStore:
             df = conform(df, schema)
         version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/{name}/{version}"
-        writer = df.write.format(self.fmt).options(**self.options).mode("overwrite")
+        # The row count is observed while writing: no second pass.
+        rows = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+        counted = df.observe(rows, F.count(F.lit(1)).alias("n"))
+        writer = counted.write.format(self.fmt).options(**self.options).mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
-        stored = self.spark.read.format(self.fmt).options(**self.options)
-        if schema is not None:
-            stored = stored.schema(schema)
-        row_count = stored.load(path).count()
-        entry = [(name, version, run_id, row_count, datetime.now(timezone.utc))]
-        self.spark.createDataFrame(entry, S.MANIFEST).coalesce(1).write.mode("append").parquet(self.manifest_path)
+        row_count = int(rows.get["n"])
+        committed = datetime.now(timezone.utc)
+        entry = self.spark.createDataFrame([(name, version, run_id, row_count, committed)], S.MANIFEST)
+        entry.coalesce(1).write.mode("errorifexists").parquet(f"{self.manifest_path}/{name}-{version}")
+        with self._lock:
+            if self._known is not None:
+                self._known.append(entry.first())
         return row_count
 
 

@@ -119,3 +119,13 @@ def test_upserts_and_current_ratings(spark, fx):
     assert current[(1, 2)] == (4, 1000000999)
     assert current[(3, 1)] == (2, 1000000120)  # same time: the feed row wins
     assert feeds.current_ratings(spark, fx).count() == len(current)
+
+
+def test_export_writes_sorted_lines(spark, fx, tmp_path):
+    import glob
+    out = str(tmp_path / "genres")
+    lines = reports.export_distinct_genres(spark, fx, out)
+    files = sorted(glob.glob(f"{out}/part-*"))
+    written = [line.rstrip("\n") for f in files for line in open(f, encoding="utf-8")]
+    assert written == sorted({"Comedy", "Drama", "Action", "Sci-Fi", "Children's"})
+    assert sorted(r.line for r in lines.collect()) == written

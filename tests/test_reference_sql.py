@@ -4,17 +4,21 @@ written join-first in DuckDB, independently of the Spark plans."""
 import pytest
 from pyspark.sql import functions as F
 
-from reelstats.plans import feeds, reference_sql, reference_sql_names, reports
+from reelstats.plans import feeds, reference_sql, reference_sql_names, reports, streams
 from reelstats.plans.refresh import input_fingerprint
 from tests.compare import diff
 
-# rating_time renders far-future instants that Python datetimes cannot hold;
-# it is compared as text below.
-NAMES = [n for n in reference_sql_names() if n != "rating_time"]
+# rating_time and stream_daily_ratings hold far-future instants that Python
+# datetimes cannot hold; they are compared as text (below, and in the
+# stream tests).
+NAMES = [n for n in reference_sql_names() if n not in ("rating_time", "stream_daily_ratings")]
 
 
 def job(name):
-    return getattr(reports, name, None) or getattr(feeds, name)
+    for module in (reports, feeds, streams):
+        if hasattr(module, name):
+            return getattr(module, name)
+    raise KeyError(name)
 
 
 @pytest.mark.parametrize("name", NAMES)
