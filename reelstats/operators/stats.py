@@ -65,22 +65,29 @@ def segment_movie_stats(ratings: DataFrame, segments: DataFrame,
     overall dimension and every user dimension, in one pass.
 
     Ratings are joined to users once (left, so the overall dimension keeps
-    orphans); each joined row is expanded to one row per dimension it belongs
-    to and the expansion is aggregated map-side before the only shuffle of
-    the aggregate.
+    orphans) and aggregated with grouping sets: one (movie_id) set for the
+    overall dimension and one (known user, segment, movie_id) set per user
+    dimension. Spark expands each joined row once per set inside generated
+    code and aggregates map-side before the only shuffle. Rows of unknown
+    users fall out of the user sets through the ``_known`` key.
     """
     dims = dimensions or list(USER_DIMENSIONS)
     rated = ratings.select("user_id", "movie_id", "rating")
-    seg = segments.select("user_id", *[USER_DIMENSIONS[d] for d in dims], F.lit(True).alias("_known"))
+    seg = segments.select("user_id", *[F.col(USER_DIMENSIONS[d]).cast("string").alias(d) for d in dims],
+                          F.lit(True).alias("_known"))
     joined = rated.join(seg, "user_id", "left")
-    pairs = [F.struct(F.lit(OVERALL).alias("dimension"), F.lit(OVERALL_SEGMENT).alias("segment"))]
-    for d in dims:
-        pairs.append(F.when(F.col("_known"), F.struct(F.lit(d).alias("dimension"),
-                                                     F.col(USER_DIMENSIONS[d]).cast("string").alias("segment"))))
-    expanded = joined.select("movie_id", "rating",
-                             F.explode(F.filter(F.array(*pairs), lambda p: p.isNotNull())).alias("p"))
-    return (expanded.select("p.dimension", "p.segment", "movie_id", "rating")
-            .groupBy("dimension", "segment", "movie_id").agg(*_measures()))
+    sets = [[F.col("movie_id")]] + [[F.col("_known"), F.col(d), F.col("movie_id")] for d in dims]
+    grouped = joined.groupingSets(sets, "_known", *dims, "movie_id").agg(
+        *[F.grouping(d).alias(f"_g_{d}") for d in dims], *_measures())
+    dimension = F.lit(OVERALL)
+    segment = F.lit(OVERALL_SEGMENT)
+    for d in reversed(dims):
+        dimension = F.when(F.col(f"_g_{d}") == 0, F.lit(d)).otherwise(dimension)
+        segment = F.when(F.col(f"_g_{d}") == 0, F.col(d)).otherwise(segment)
+    in_user_set = F.greatest(*[F.col(f"_g_{d}") == 0 for d in dims]) if dims else F.lit(False)
+    kept = grouped.filter(~in_user_set | F.col("_known").eqNullSafe(True))
+    return kept.select(dimension.alias("dimension"), segment.alias("segment"), "movie_id",
+                       "views", "rating_sum", "rating_count")
 
 
 def stats_of(stats: DataFrame, dimension: str) -> DataFrame:
