@@ -52,4 +52,4 @@ def scan_zip_csv(spark: SparkSession, path: str) -> DataFrame:
     with the file order of each row."""
     raw = (spark.read.option("header", "true").option("inferSchema", "false")
            .csv(path))
-    return with_file_order(raw).select("zip", "state", "file_order")
+    return with_file_order(raw, row_index=False).select("zip", "state", "file_order")

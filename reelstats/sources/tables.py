@@ -27,13 +27,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(S.SCHEMAS[name]).parquet(table_path(folder, name))
 
 
-def with_file_order(df: DataFrame, name: str = "file_order") -> DataFrame:
+def with_file_order(df: DataFrame, name: str = "file_order", row_index: bool = True) -> DataFrame:
     """Add the row's position in its files as a sortable struct.
 
-    Must be applied directly to a file scan.
+    Must be applied directly to a file scan. Parquet scans expose each row's
+    index in its file; for other formats (``row_index=False``) the position
+    is the start of the row's file split and an id that increases with the
+    row within its split.
     """
-    order: Column = F.struct(F.col("_metadata.file_path").alias("file"),
-                             F.col("_metadata.row_index").alias("row"))
+    if row_index:
+        order: Column = F.struct(F.col("_metadata.file_path").alias("file"),
+                                 F.col("_metadata.row_index").alias("row"))
+    else:
+        order = F.struct(F.col("_metadata.file_path").alias("file"),
+                         F.col("_metadata.file_block_start").alias("block"),
+                         F.monotonically_increasing_id().alias("row"))
     return df.withColumn(name, order)
 
 
