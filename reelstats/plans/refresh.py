@@ -25,6 +25,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelstats import STORE_LAYOUT
 from reelstats.operators import catalog, distributions as dist, leaderboards as lb, prepare
 from reelstats.operators.stats import movie_stats, segment_movie_stats, stats_of
 from reelstats.session import shared_dir
@@ -189,7 +190,8 @@ def input_fingerprint(data_dir: str) -> str:
 
 
 def default_store_root(spark: SparkSession, data_dir: str) -> str:
-    return f"{shared_dir(spark)}/reelstats/store/{input_fingerprint(data_dir)}"
+    """The store kept for a data folder, under the shared folder."""
+    return f"{shared_dir(spark)}/reelstats/store/v{STORE_LAYOUT}/{input_fingerprint(data_dir)}"
 
 
 def refresh_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
