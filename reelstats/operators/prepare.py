@@ -13,7 +13,6 @@ from reelstats.functions import (
     age_band, age_group, bare_title, epoch_to_timestamp, genre_list,
     occupation_name, release_year, state_name,
 )
-from reelstats.operators.joins import broadcast_if_small
 
 # The state of a user whose ZIP code finds no state.
 MISSING_STATE = "None"
@@ -89,10 +88,13 @@ def user_state(users: DataFrame, zip_lookup: DataFrame) -> DataFrame:
     """users columns plus ``state``: exact ZIP match; a miss, a null ZIP and
     an empty or null state give the literal 'None'.
 
-    The lookup is a deduplicated reference table (one row per ZIP), so it is
-    broadcast after a size check and the users table is not shuffled.
+    The lookup holds one row per ZIP. No broadcast is forced: Spark's planner
+    broadcasts it when its size statistics fall under the broadcast
+    threshold, and adaptive execution re-checks the measured size at run
+    time, so the users table is not shuffled for a small lookup and a large
+    one is never shipped whole.
     """
-    lookup = broadcast_if_small(zip_lookup.select(F.col("zip").alias("zipcode"), "state"))
+    lookup = zip_lookup.select(F.col("zip").alias("zipcode"), "state")
     joined = users.join(lookup, on="zipcode", how="left")
     state = F.coalesce(F.nullif(F.col("state"), F.lit("")), F.lit(MISSING_STATE))
     return joined.withColumn("state", state)

@@ -25,14 +25,24 @@ def orphan_ratings(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> D
 
 def repeated_ratings(ratings: DataFrame) -> DataFrame:
     """user_id, movie_id, row_count, distinct_rows, distinct_ratings,
-    first_epoch_s, last_epoch_s for pairs rated more than once."""
-    return (ratings.filter(F.col("user_id").isNotNull())
-            .groupBy("user_id", "movie_id")
-            .agg(F.count(F.lit(1)).alias("row_count"),
-                 F.count_distinct(F.struct("rating", "epoch_s")).alias("distinct_rows"),
-                 F.count_distinct("rating").alias("distinct_ratings"),
-                 F.min("epoch_s").alias("first_epoch_s"),
-                 F.max("epoch_s").alias("last_epoch_s"))
+    first_epoch_s, last_epoch_s for pairs rated more than once.
+
+    Three stacked aggregations instead of two distinct counts: rows per
+    (pair, rating, time), then per (pair, rating), then per pair. Exact
+    repeats collapse map-side in the first, and a pair rated many times is
+    spread over tasks by its ratings and times before it is summed.
+    """
+    per_row = (ratings.filter(F.col("user_id").isNotNull())
+               .groupBy("user_id", "movie_id", "rating", "epoch_s").agg(F.count(F.lit(1)).alias("n")))
+    per_rating = per_row.groupBy("user_id", "movie_id", "rating").agg(
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("times"),
+        F.min("epoch_s").alias("lo"), F.max("epoch_s").alias("hi"))
+    return (per_rating.groupBy("user_id", "movie_id")
+            .agg(F.sum("n").alias("row_count"),
+                 F.sum("times").alias("distinct_rows"),
+                 F.count("rating").alias("distinct_ratings"),
+                 F.min("lo").alias("first_epoch_s"),
+                 F.max("hi").alias("last_epoch_s"))
             .filter(F.col("row_count") >= 2))
 
 
