@@ -30,6 +30,34 @@ def genre_distribution(stats: DataFrame, movies: DataFrame, segment: str) -> Dat
             .withColumnRenamed("segment", segment))
 
 
+def genre_distributions(stats: DataFrame, movies: DataFrame) -> DataFrame:
+    """dimension, segment, genre, views for every dimension of
+    ``segment_movie_stats`` rows at once: one genre join, one aggregate."""
+    joined = stats.select("dimension", "segment", "movie_id", "views").join(genre_copies(movies), "movie_id")
+    return (joined.groupBy("dimension", "segment", "genre")
+            .agg(F.sum(F.col("views") * F.col("copies")).cast("bigint").alias("views")))
+
+
+def shares(distributions: DataFrame) -> DataFrame:
+    """Adds ``share``: views over the segment's views summed over genres."""
+    total = F.sum("views").over(Window.partitionBy("dimension", "segment"))
+    return distributions.withColumn("share", F.try_divide(F.col("views").cast("double"), total))
+
+
+def totals_by_dimension(distributions: DataFrame, reports: dict[str, str]) -> DataFrame:
+    """report, total_views, segments, row_count, consistent from the rows of
+    ``genre_distributions``; ``reports`` maps dimension to report name."""
+    names = F.create_map(*[F.lit(x) for kv in reports.items() for x in kv])
+    per = distributions.filter(F.col("dimension").isin(list(reports))).groupBy("dimension").agg(
+        F.sum("views").cast("bigint").alias("total_views"),
+        (F.count_distinct("segment") + F.max(F.col("segment").isNull().cast("int"))).cast("bigint").alias("segments"),
+        F.count(F.lit(1)).alias("row_count"))
+    w = Window.partitionBy(F.lit(1))
+    total = F.coalesce(F.col("total_views"), F.lit(0))
+    return per.select(F.element_at(names, F.col("dimension")).alias("report"), "total_views", "segments",
+                      "row_count", (F.min(total).over(w) == F.max(total).over(w)).alias("consistent"))
+
+
 def top_genre(distribution: DataFrame, segment: str) -> DataFrame:
     """The rows whose views equal their segment's greatest; every tie kept
     (``rank``, never ``row_number``). A null segment is one group."""

@@ -178,27 +178,23 @@ def age_top_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     return dist.top_genre(age_genre_distribution(spark, data_dir), "age_group")
 
 
-def _all_distributions(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The three distributions from one shared pass over ratings and users."""
+def _genre_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three audience distributions as one table keyed by dimension,
+    from one pass over ratings and users and one genre join."""
     inp = load_inputs(spark, data_dir)
     dims = [d for d, _ in dist.DISTRIBUTIONS.values()]
     stats = _stats(inp.ratings, _segments(spark, data_dir), dims).filter(F.col("dimension") != "overall")
-    out = {}
-    for report, (dimension, segment) in dist.DISTRIBUTIONS.items():
-        one = stats.filter(F.col("dimension") == dimension).drop("dimension")
-        out[report] = dist.genre_distribution(one, inp.movies, segment)
-    return out
+    return dist.genre_distributions(stats, inp.movies)
 
 
 def genre_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    d = _all_distributions(spark, data_dir)
-    return dist.genre_share({"state": d["state_genre_distribution"],
-                             "occupation": d["occupation_genre_distribution"],
-                             "age_group": d["age_genre_distribution"]})
+    return dist.shares(_genre_distributions(spark, data_dir)).select(
+        "dimension", "segment", "genre", "views", "share")
 
 
 def distribution_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dist.distribution_totals(_all_distributions(spark, data_dir))
+    reports_by_dimension = {d: report for report, (d, _) in dist.DISTRIBUTIONS.items()}
+    return dist.totals_by_dimension(_genre_distributions(spark, data_dir), reports_by_dimension)
 
 
 # -- lookups ----------------------------------------------------------------
