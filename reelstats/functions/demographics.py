@@ -53,9 +53,26 @@ STATE_NAMES = {
 }
 
 
-def band_label(age: Column, spec: list[tuple[int, int, str]], other: str) -> Column:
+def _sql_string(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _sql_name(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def band_label(age: str | Column, spec: list[tuple[int, int, str]], other: str) -> Column:
     """Label from the first (lo, hi, label) with lo <= age <= hi; ``other`` for
-    any other value; null for a null age."""
+    any other value; null for a null age.
+
+    Given a column name, the label is one SQL CASE expression, parsed once in
+    the JVM; given a Column, it is built as a chain of ``when`` calls.
+    """
+    if isinstance(age, str):
+        branches = " ".join(f"WHEN {_sql_name(age)} BETWEEN {lo} AND {hi} THEN {_sql_string(label)}"
+                            for lo, hi, label in spec)
+        return F.expr(f"CASE WHEN {_sql_name(age)} IS NULL THEN CAST(NULL AS STRING) {branches} "
+                      f"ELSE {_sql_string(other)} END")
     expr = None
     for lo, hi, label in spec:
         cond = age.between(lo, hi)
@@ -63,23 +80,33 @@ def band_label(age: Column, spec: list[tuple[int, int, str]], other: str) -> Col
     return F.when(age.isNull(), F.lit(None).cast("string")).otherwise(expr.otherwise(other))
 
 
-def age_group(age: Column) -> Column:
+def age_group(age: str | Column) -> Column:
     return band_label(age, AGE_GROUP_SPEC, AGE_GROUP_OTHER)
 
 
-def age_band(age: Column) -> Column:
+def age_band(age: str | Column) -> Column:
     return band_label(age, AGE_BAND_SPEC, AGE_BAND_OTHER)
 
 
-def code_label(code: Column, mapping: dict) -> Column:
-    """Dictionary lookup as a literal map; unknown or null codes give null."""
+def _sql_literal(value) -> str:
+    return _sql_string(value) if isinstance(value, str) else str(int(value))
+
+
+def code_label(code: str | Column, mapping: dict) -> Column:
+    """Dictionary lookup in a literal map; unknown or null codes give null.
+
+    Given a column name, the map is one SQL expression parsed once in the JVM.
+    """
+    if isinstance(code, str):
+        pairs = ", ".join(f"{_sql_literal(k)}, {_sql_string(v)}" for k, v in sorted(mapping.items()))
+        return F.expr(f"try_element_at(map({pairs}), {_sql_name(code)})")
     literal = F.create_map(*[F.lit(x) for x in chain.from_iterable(sorted(mapping.items()))])
     return F.try_element_at(literal, code)
 
 
-def occupation_name(code: Column) -> Column:
+def occupation_name(code: str | Column) -> Column:
     return code_label(code, OCCUPATION_NAMES)
 
 
-def state_name(code: Column) -> Column:
+def state_name(code: str | Column) -> Column:
     return code_label(code, STATE_NAMES)

@@ -101,15 +101,15 @@ def user_state(users: DataFrame, zip_lookup: DataFrame) -> DataFrame:
 
 
 def user_occupation(users: DataFrame) -> DataFrame:
-    return users.withColumn("occupation_name", occupation_name(F.col("occupation")))
+    return users.withColumn("occupation_name", occupation_name("occupation"))
 
 
 def user_age_group(users: DataFrame) -> DataFrame:
-    return users.withColumn("age_group", age_group(F.col("age")))
+    return users.withColumn("age_group", age_group("age"))
 
 
 def user_age_band(users: DataFrame) -> DataFrame:
-    return users.withColumn("age_band", age_band(F.col("age")))
+    return users.withColumn("age_band", age_band("age"))
 
 
 def user_segments(users: DataFrame, zip_lookup: DataFrame) -> DataFrame:
@@ -118,12 +118,12 @@ def user_segments(users: DataFrame, zip_lookup: DataFrame) -> DataFrame:
     with_state = user_state(users, zip_lookup)
     return with_state.select(
         "user_id", "gender",
-        age_band(F.col("age")).alias("age_band"),
-        age_group(F.col("age")).alias("age_group"),
-        occupation_name(F.col("occupation")).alias("occupation_name"),
+        age_band("age").alias("age_band"),
+        age_group("age").alias("age_group"),
+        occupation_name("occupation").alias("occupation_name"),
         "state")
 
 
 def state_names(states: DataFrame) -> DataFrame:
     """state, state_name for each distinct state value."""
-    return states.select("state").distinct().withColumn("state_name", state_name(F.col("state")))
+    return states.select("state").distinct().withColumn("state_name", state_name("state"))
