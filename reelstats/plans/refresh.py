@@ -64,6 +64,7 @@ REPORT_SCHEMAS = {
     "age_genre_distribution": S.distribution("age_group"),
     "age_top_genre": S.distribution("age_group"),
     "_movie_stats": MOVIE_STATS, "_segment_movie_stats": S.SEGMENT_MOVIE_STATS,
+    "_genre_distributions": S.struct_of(("dimension", S.S), ("segment", S.S), ("genre", S.S), ("views", S.L)),
 }
 
 
@@ -140,11 +141,17 @@ def refresh(spark: SparkSession, inputs: Inputs, store_root: str, run_id: str =
     per_movie, stats = first["_movie_stats"], first["_segment_movie_stats"]
     gender, age = stats_of(stats, "gender"), stats_of(stats, "age_band")
 
-    # The distributions must account for the same ratings before any is stored.
-    built = {report: dist.genre_distribution(stats_of(stats, dimension), movies, segment)
+    # The three distributions come from one genre join over the stored
+    # statistics; they must account for the same ratings before any report
+    # is stored.
+    dims = [d for d, _ in dist.DISTRIBUTIONS.values()]
+    all_dists = run.table("_genre_distributions", lambda: dist.genre_distributions(
+        stats.filter(F.col("dimension").isin(dims)), movies))
+    dist.assert_consistent(dist.totals_by_dimension(
+        all_dists, {d: report for report, (d, _) in dist.DISTRIBUTIONS.items()}))
+    built = {report: all_dists.filter(F.col("dimension") == dimension)
+             .select(F.col("segment").alias(segment), "genre", "views")
              for report, (dimension, segment) in dist.DISTRIBUTIONS.items()}
-    if any(report not in run.done for report in built):
-        dist.assert_consistent(dist.distribution_totals(built))
 
     second = run.tables({
         "distinct_genres": lambda: catalog.distinct_genres(movies),
