@@ -19,6 +19,7 @@ or doubled.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,13 +74,18 @@ def load_batch(store: TableStore, lines: DataFrame, batch_id: str) -> None:
     writes do not each re-read and re-validate the input.
     """
     checked = with_validity(lines).checkpoint()
+    parts = []
     for feed, (name, schema) in STAGING.items():
         rule = FEED_RULES[feed]
         rows = checked.filter((F.col("feed") == feed) & F.col("valid")).select(
             "drop_id", "line_no", "received_at", *rule.columns(F.col("_fields")))
-        store.append(name, rows, schema, run_id=batch_id)
+        parts.append((name, rows, schema))
     bad = checked.filter(~F.col("valid")).select("drop_id", "line_no", "feed", "received_at", "line")
-    store.append(QUARANTINE, bad, S.QUARANTINE, run_id=batch_id)
+    parts.append((QUARANTINE, bad, S.QUARANTINE))
+    # The four parts are independent jobs over the same checkpoint.
+    with ThreadPoolExecutor(max_workers=len(parts)) as pool:
+        for done in [pool.submit(store.append, n, df, sc, batch_id) for n, df, sc in parts]:
+            done.result()
     counts = checked.groupBy("drop_id").agg(
         F.first("feed").alias("feed"), F.min("received_at").alias("received_at"),
         F.count(F.lit(1)).alias("lines"),
