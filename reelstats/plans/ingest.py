@@ -70,10 +70,13 @@ def load_batch(store: TableStore, lines: DataFrame, batch_id: str) -> None:
     """Steps 1-3 for a set of lines whose drops are not yet in the ledger.
 
     ``lines`` must hold each (drop_id, line_no) of those drops, copies
-    allowed. The validated lines are checkpointed once so that the four
-    writes do not each re-read and re-validate the input.
+    allowed. The validated lines are written once as a work table of the
+    batch and read back, so that the five writes do not each re-read and
+    re-validate the input.
     """
-    checked = with_validity(lines).checkpoint()
+    work = f"{store.root}/_work/{batch_id}"
+    with_validity(lines).write.mode("overwrite").parquet(work)
+    checked = store.spark.read.parquet(work)
     parts = []
     for feed, (name, schema) in STAGING.items():
         rule = FEED_RULES[feed]
@@ -97,7 +100,7 @@ def load_batch(store: TableStore, lines: DataFrame, batch_id: str) -> None:
 def ingest_drops(spark: SparkSession, feed_lines: DataFrame, store_root: str,
                  max_drops_per_batch: int | None = None) -> DataFrame:
     """Load every drop that the ledger lacks; return the whole ledger."""
-    shared_dir(spark)  # load_batch checkpoints into the shared folder
+    shared_dir(spark)  # the store lives under the shared folder
     store = TableStore(spark, store_root)
     while True:
         done = ledger(store).select("drop_id")
