@@ -1,4 +1,4 @@
-"""Sketch answers against exact counts, within each contract's error."""
+"""Sketch answers against exact counts, within the error each estimate allows."""
 
 import duckdb
 import numpy as np
