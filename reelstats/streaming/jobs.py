@@ -109,15 +109,17 @@ HOURLY = S.struct_of(("hour_start", S.TS), ("hour_end", S.TS), ("ratings", S.L),
 def daily_ratings(spark: SparkSession, ratings: StreamSource, store_root: str, checkpoint: str) -> DataFrame:
     """Ratings and mean rating per UTC event day. No watermark: a late row
     is added to its own day however late it comes, and the number of days
-    bounds the state."""
+    bounds the state. The day is counted from the epoch in whole days, so it
+    is the UTC date whatever the session's time zone."""
     store = TableStore(spark, store_root)
-    rows = ratings.read(spark, S.RATINGS).withColumn("rated_at", F.timestamp_seconds("epoch_s"))
-    days = rows.groupBy(F.window("rated_at", "1 day").alias("w")).agg(
+    rows = ratings.read(spark, S.RATINGS).withColumn(
+        "day", F.date_from_unix_date(F.floor(F.col("epoch_s") / 86400).cast("int")))
+    days = rows.groupBy("day").agg(
         F.count(F.lit(1)).alias("ratings"), F.sum("rating").alias("total"), F.count("rating").alias("rated"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         if not _published(store, "daily_ratings", batch_id):
-            out = batch.select(F.to_date(F.col("w.start")).alias("day"), "ratings",
+            out = batch.select("day", "ratings",
                                F.try_divide(F.col("total").cast("double"), F.col("rated")).alias("avg_rating"))
             store.write("daily_ratings", out, DAILY, run_id=f"batch-{batch_id}")
 
