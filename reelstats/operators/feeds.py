@@ -52,9 +52,13 @@ def with_validity(feed_lines: DataFrame) -> DataFrame:
 
 def quarantine_bad_lines(feed_lines: DataFrame) -> DataFrame:
     """drop_id, line_no, feed, received_at, line (as delivered) of every
-    line that fails its feed's rule, blank lines included."""
-    return (with_validity(feed_lines).filter(~F.col("valid"))
-            .select("drop_id", "line_no", "feed", "received_at", "line"))
+    line that fails its feed's rule, blank lines included.
+
+    Copies of a line are identical, so lines are validated first and only
+    the failing few are de-duplicated (shuffled)."""
+    fields = split_fields(F.col("line"))
+    bad = feed_lines.filter(~line_valid(F.col("feed"), fields))
+    return bad.select("drop_id", "line_no", "feed", "received_at", "line").dropDuplicates(KEY)
 
 
 # -- current ratings --------------------------------------------------------
