@@ -103,7 +103,7 @@ class _Run:
     """
 
     def __init__(self, spark: SparkSession, store: TableStore, run_id: str, resume: bool,
-                 parallel: int = 4):
+                 parallel: int = 8):
         self.spark, self.store, self.run_id = spark, store, run_id
         self.done = store.stored_tables(run_id) if resume else {}
         self.counts: dict[str, int] = {}
@@ -133,10 +133,11 @@ def refresh(spark: SparkSession, inputs: Inputs, store_root: str, run_id: str =
     base = BaseTables(inputs).clean()
     movies = inputs.movies
     segments = prepare.user_segments(inputs.users, prepare.zip_state_lookup(inputs.zip_codes))
+    # Largest job first, so it never waits for a free thread.
     first = run.tables({
-        **{name: (lambda n=name: base.cleaned[n]) for name in BASE_TABLES},
-        "_movie_stats": lambda: movie_stats(inputs.ratings),
         "_segment_movie_stats": lambda: segment_movie_stats(inputs.ratings, segments),
+        "_movie_stats": lambda: movie_stats(inputs.ratings),
+        **{name: (lambda n=name: base.cleaned[n]) for name in BASE_TABLES},
     })
     per_movie, stats = first["_movie_stats"], first["_segment_movie_stats"]
     gender, age = stats_of(stats, "gender"), stats_of(stats, "age_band")
@@ -153,7 +154,7 @@ def refresh(spark: SparkSession, inputs: Inputs, store_root: str, run_id: str =
              .select(F.col("segment").alias(segment), "genre", "views")
              for report, (dimension, segment) in dist.DISTRIBUTIONS.items()}
 
-    second = run.tables({
+    run.tables({
         "distinct_genres": lambda: catalog.distinct_genres(movies),
         "distinct_years": lambda: catalog.distinct_years(movies),
         "movie_count_by_genre": lambda: catalog.movie_count_by_genre(movies),
@@ -167,10 +168,9 @@ def refresh(spark: SparkSession, inputs: Inputs, store_root: str, run_id: str =
         "top_viewed_by_age": lambda: lb.viewed_per_segment(age, movies, "age_band", n, AGE_BANDS),
         "top_rated_by_age": lambda: lb.rated_per_segment(age, movies, "age_band", n, AGE_BANDS),
         **{report: (lambda r=report: built[r]) for report in built},
-    })
-    run.tables({
-        report.replace("_genre_distribution", "_top_genre"): (lambda s=second[report], c=segment: dist.top_genre(s, c))
-        for report, (_, segment) in dist.DISTRIBUTIONS.items()
+        # Leading genres come from the same stored distributions.
+        **{report.replace("_genre_distribution", "_top_genre"): (lambda r=report, c=segment: dist.top_genre(built[r], c))
+           for report, (_, segment) in dist.DISTRIBUTIONS.items()},
     })
 
     rows = [(name, run.counts[name]) for name in STORED_TABLES]
