@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.functions import first_character
+from reelstats.functions import first_character, genre_list, release_year
 from reelstats.operators.prepare import movie_genre_rows, movie_title_year, title_copies
 from reelstats.operators.stats import as_movie_stats
 
@@ -49,3 +49,34 @@ def movie_avg_ratings(ratings_or_stats: DataFrame, movies: DataFrame) -> DataFra
     avg = F.try_divide(F.col("rating_sum").cast("double"), F.col("rating_count"))
     return (titled.select("movie_id", "title", "year", avg.alias("avg_rating"))
             .orderBy(F.col("avg_rating").desc_nulls_last(), "movie_id", "title"))
+
+
+def rating_histogram(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """movie_id, rating, ratings: how many times each star value was given to
+    each catalogued movie (null ratings left out, repeats counted). Counted
+    per (movie, value) first; the catalogue only filters the counts."""
+    counts = (ratings.filter(F.col("rating").isNotNull()).groupBy("movie_id", "rating")
+              .agg(F.count(F.lit(1)).alias("ratings")))
+    return counts.join(movies.select("movie_id"), "movie_id", "left_semi")
+
+
+def year_genre_copies(movies: DataFrame) -> DataFrame:
+    """Distinct (movie_id, year, genre) of movies with a year, with the number
+    of (movies row, genre element) pairs that carry it."""
+    rows = movies.select("movie_id", release_year(F.col("raw_title")).alias("year"),
+                         F.explode(genre_list(F.col("raw_genres"))).alias("genre"))
+    return (rows.filter(F.col("year").isNotNull()).groupBy("movie_id", "year", "genre")
+            .agg(F.count(F.lit(1)).alias("copies")))
+
+
+def genre_year_ratings(ratings_or_stats: DataFrame, movies: DataFrame) -> DataFrame:
+    """year, genre, ratings, avg_rating: ratings of catalogued movies per
+    release year and genre, each rating counted once per (movies row, genre
+    element) of its movie, as in the genre reports; movies without a year
+    are left out. Ratings are summed per movie before the catalogue join."""
+    per_movie = as_movie_stats(ratings_or_stats).select("movie_id", "views", "rating_sum", "rating_count")
+    joined = per_movie.join(year_genre_copies(movies), "movie_id")
+    return (joined.groupBy("year", "genre")
+            .agg(F.sum(F.col("views") * F.col("copies")).alias("ratings"),
+                 F.try_divide(F.sum(F.col("rating_sum") * F.col("copies")).cast("double"),
+                              F.sum(F.col("rating_count") * F.col("copies"))).alias("avg_rating")))

@@ -94,6 +94,16 @@ def movie_avg_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.movie_avg_ratings(inp.ratings, inp.movies)
 
 
+def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp = load_inputs(spark, data_dir)
+    return catalog.rating_histogram(inp.ratings, inp.movies)
+
+
+def genre_year_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp = load_inputs(spark, data_dir)
+    return catalog.genre_year_ratings(inp.ratings, inp.movies)
+
+
 # -- statistics and leaderboards -------------------------------------------
 def segment_movie_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stats(load_inputs(spark, data_dir).ratings, _segments(spark, data_dir))
