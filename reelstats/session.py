@@ -37,8 +37,10 @@ def shared_dir(spark: SparkSession) -> str:
     """The folder the cluster names in ``spark.checkpoint.dir``.
 
     Reliable checkpoints and stored tables go there, so that they outlive lost
-    executors. When nothing names a folder (a local run or a test), a fresh
-    private one is created and registered as the checkpoint folder.
+    executors. When nothing names a folder, a local session (a laptop run or a
+    test) gets a fresh private one, registered as the checkpoint folder; a
+    cluster session raises, since a machine-local folder would not survive
+    the loss of the machine.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     current = spark.sparkContext.getCheckpointDir()
@@ -47,8 +49,10 @@ def shared_dir(spark: SparkSession) -> str:
     elif current:
         # setCheckpointDir adds a per-context subfolder; its parent is stable.
         root = current.rstrip("/").rsplit("/", 1)[0]
-    else:
+    elif spark.sparkContext.master.startswith("local"):
         root = tempfile.mkdtemp(prefix="reelstats-")
+    else:
+        raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
     if not current:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
