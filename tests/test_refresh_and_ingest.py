@@ -9,7 +9,8 @@ from reelstats.plans.ingest import ingest_drops, ledger, quarantined, staged, ST
 from reelstats.plans.refresh import BaseTables, REPORT_SCHEMAS, STORED_TABLES, refresh
 from reelstats.sources.store import TableStore
 from reelstats.sources.tables import load_inputs
-from tests.compare import normalized
+from reelstats.plans import reference_sql
+from tests.compare import diff, normalized
 
 
 def counts(df):
@@ -79,6 +80,10 @@ def test_ingest_resumes_without_loss_or_doubles(spark, data_dir, scratch):
         assert normalized(a.collect()) == normalized(b.collect()), feed
         assert a.count() == a.select("drop_id", "line_no").distinct().count()
     assert quarantined(store).count() == quarantined(TableStore(spark, f"{scratch}/once")).count()
+    for feed, name in [("ratings.dat", "parse_rating_lines"), ("movies.dat", "parse_movie_lines"),
+                       ("users.dat", "parse_user_lines")]:
+        assert diff(staged(store, feed), data_dir, reference_sql(name)) == "", feed
+    assert diff(quarantined(store), data_dir, reference_sql("quarantine_bad_lines")) == ""
     # Nothing pending: a rerun changes nothing.
     assert normalized(ingest_drops(spark, lines, root).collect()) == expected
     assert normalized(ledger(store).collect()) == expected

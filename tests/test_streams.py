@@ -86,6 +86,13 @@ def test_feed_ingest_stream_restart(spark, data_dir, tmp_path):
     for _ in feed_in_two_steps(files + [resent], landing):
         ledger = jobs.feed_ingest(spark, StreamSource(landing, max_files=1), str(tmp_path / "s"), str(tmp_path / "ck"))
     assert diff(ledger, data_dir, reference_sql("ingest_feed_drops")) == ""
+    from reelstats.plans.ingest import quarantined, staged
+    from reelstats.sources.store import TableStore
+    store = TableStore(spark, str(tmp_path / "s"))
+    for feed, name in [("ratings.dat", "parse_rating_lines"), ("movies.dat", "parse_movie_lines"),
+                       ("users.dat", "parse_user_lines")]:
+        assert diff(staged(store, feed), data_dir, reference_sql(name)) == "", feed
+    assert diff(quarantined(store), data_dir, reference_sql("quarantine_bad_lines")) == ""
 
 
 def test_hourly_watermark_discards_rows_after_their_hour_closed(spark, tmp_path):
