@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 # A final "(dddd)" with optional white space around it.
 _YEAR_SUFFIX = r"\s*\([0-9]{4}\)\s*\z"
 _YEAR_GROUP = r"\(([0-9]{4})\)\s*\z"
-# The strict form: at least one character, one space, "(dddd)", nothing after.
-_WELL_FORMED = r"(?s)\A.+ \([0-9]{4}\)\z"
+# The strict form: text ending in a non-space character, then exactly one
+# space, "(dddd)" and nothing after.
+_WELL_FORMED = r"(?s)\A.*\S \([0-9]{4}\)\z"
 
 
 def release_year(raw_title: Column) -> Column:
@@ -27,7 +28,9 @@ def bare_title(raw_title: Column) -> Column:
 
 
 def is_well_formed_title(raw_title: Column) -> Column:
-    """True when the title ends in exactly ' (dddd)' after some other text."""
+    """True when the title ends in exactly one space and '(dddd)' after some
+    other text (so two spaces before the year, which a fixed-position cut
+    would leave on the title, break the form)."""
     return raw_title.rlike(_WELL_FORMED)
 
 

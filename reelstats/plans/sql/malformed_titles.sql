@@ -1,3 +1,3 @@
 SELECT movie_id, raw_title
 FROM movies
-WHERE NOT regexp_matches(raw_title, '(?s)^.+ \([0-9]{4}\)$')
+WHERE NOT regexp_matches(raw_title, '(?s)^.*\S \([0-9]{4}\)$')

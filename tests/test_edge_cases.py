@@ -24,7 +24,7 @@ def test_titles_that_break_the_form(spark):
     assert got == {1: ("No Year Here", None), 2: ("Tight", "1995"), 3: ("Spaced", "1995"),
                    4: ("", "1995"), 5: ("Two", "1995"), 6: ("A (Remake)", "2000")}
     bad = {r.movie_id for r in quality.malformed_titles(m).collect()}
-    assert bad == {1, 2, 3, 4}
+    assert bad == {1, 2, 3, 4, 5}
     initials = [r.initial for r in catalog.title_initials(m).collect()]
     assert initials == ["A", "N", "S", "T"]  # the empty title has no initial
 
