@@ -110,11 +110,15 @@ def top_rated(movie_avgs: DataFrame, n: int = 20) -> DataFrame:
 
 
 def movie_avg_with_support(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """movie_id, title, year, avg_rating, rating_count per catalogued movie."""
+    """movie_id, title, year, avg_rating, rating_count per rated catalogued
+    (movie_id, title, year). rating_count counts the non-null ratings of the
+    group's (rating, movies row) pairs, so a movie listed twice counts each
+    rating twice; the mean is the same either way."""
     per_movie = as_movie_stats(ratings).select("movie_id", "rating_sum", "rating_count")
     titled = per_movie.join(title_copies(movies, with_year=True), "movie_id")
     avg = F.try_divide(F.col("rating_sum").cast("double"), F.col("rating_count"))
-    return titled.select("movie_id", "title", "year", avg.alias("avg_rating"), "rating_count")
+    return titled.select("movie_id", "title", "year", avg.alias("avg_rating"),
+                         (F.col("rating_count") * F.col("copies")).alias("rating_count"))
 
 
 def top_rated_min_support(ratings: DataFrame, movies: DataFrame, min_ratings: int = 50,

@@ -103,3 +103,11 @@ def test_current_ratings_merge_is_order_free_and_idempotent(spark, ratings, fed,
     again = feeds.latest_ratings(second.unionByName(feeds.rating_candidates(r, parsed)))
     as_set = lambda df: sorted(tuple(x) for x in df.select("user_id", "movie_id", "rating", "epoch_s").collect())
     assert as_set(one) == as_set(second) == as_set(again)
+
+
+def test_min_support_counts_pairs_of_repeated_movie_rows(spark):
+    # Made-up catalogue: movie 1 is listed twice with the same line.
+    m = movies_df(spark, [(1, "A (2000)", "Drama"), (1, "A (2000)", "Drama"), (2, "B (2000)", "Drama")])
+    ratings = spark.createDataFrame([(u, 1, 4, 0) for u in range(3)] + [(u, 2, 5, 0) for u in range(5)], S.RATINGS)
+    got = [(r.movie_id, r.rating_count) for r in lb.top_rated_min_support(ratings, m, min_ratings=6).collect()]
+    assert got == [(1, 6)]
