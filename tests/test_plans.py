@@ -58,3 +58,27 @@ def test_repartitioned_inputs_give_the_same_rows(spark, data_root):
     b = dist.genre_distribution(dimension_stats(inp.ratings.repartition(13, "movie_id"), segs.repartition(3), "state"),
                                 inp.movies.repartition(5), "state")
     assert normalized(a.collect()) == normalized(b.collect())
+
+
+def test_shares_sum_to_one(spark, data_root):
+    from pyspark.sql import functions as F
+    shares = reports.genre_share(spark, f"{data_root}/odd")
+    sums = shares.groupBy("dimension", "segment").agg(F.sum("share").alias("s")).collect()
+    assert sums and all(abs(r.s - 1.0) < 1e-9 for r in sums)
+
+
+def test_per_segment_board_equals_single_value_form(spark, data_root):
+    from pyspark.sql import functions as F
+    from reelstats.operators import prepare
+    from reelstats.operators.prepare import movie_title_year
+    from reelstats.sources.tables import load_inputs
+    data_dir = f"{data_root}/odd"
+    board = reports.top_viewed_by_gender(spark, data_dir).filter(F.col("gender") == "F")
+    inp = load_inputs(spark, data_dir)
+    # The one-segment form, written join-first: filter, count pairs, sort, limit.
+    women = prepare.user_state(inp.users, prepare.zip_state_lookup(inp.zip_codes)).filter(F.col("gender") == "F")
+    single = (inp.ratings.join(women.select("user_id"), "user_id").join(movie_title_year(inp.movies), "movie_id")
+              .groupBy("movie_id", "title").agg(F.count(F.lit(1)).alias("views"))
+              .orderBy(F.col("views").desc(), "movie_id", "title").limit(10).collect())
+    got = board.orderBy("rank").collect()
+    assert [(r.movie_id, r.title, r.views) for r in got] == [(r.movie_id, r.title, r.views) for r in single]
