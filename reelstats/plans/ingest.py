@@ -85,7 +85,7 @@ def load_batch(store: TableStore, lines: DataFrame, batch_id: str) -> None:
         parts.append((name, rows, schema))
     bad = checked.filter(~F.col("valid")).select("drop_id", "line_no", "feed", "received_at", "line")
     parts.append((QUARANTINE, bad, S.QUARANTINE))
-    # The four parts are independent jobs over the same checkpoint.
+    # The four parts are independent jobs over the same work table.
     with ThreadPoolExecutor(max_workers=len(parts)) as pool:
         for done in [pool.submit(store.append, n, df, sc, batch_id) for n, df, sc in parts]:
             done.result()
