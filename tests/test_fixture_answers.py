@@ -129,3 +129,14 @@ def test_export_writes_sorted_lines(spark, fx, tmp_path):
     written = [line.rstrip("\n") for f in files for line in open(f, encoding="utf-8")]
     assert written == sorted({"Comedy", "Drama", "Action", "Sci-Fi", "Children's"})
     assert sorted(r.line for r in lines.collect()) == written
+
+
+def test_lookup_top_rated_serves_boards(spark, fx):
+    overall = rows(reports.lookup_top_rated(spark, fx, dimension="", value=""), "rank", "movie_id", "avg_rating")
+    home = rows(reports.top_rated(spark, fx), "rank", "movie_id", "avg_rating")
+    assert overall == home[:10] and [r[1] for r in overall] == [4, 1, 2, 3, 5]
+    women = rows(reports.lookup_top_rated(spark, fx, dimension="gender", value="F"), "rank", "movie_id")
+    assert women == [(1, 1), (2, 4), (3, 3)]
+    drama = rows(reports.lookup_top_viewed(spark, fx, dimension="genre", value="Drama"), "movie_id", "views")
+    assert drama == [(1, 4), (3, 2), (5, 1)]
+    assert rows(reports.lookup_top_viewed(spark, fx, dimension="age_band", value="1-5"), "rank") == []
