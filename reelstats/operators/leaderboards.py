@@ -97,6 +97,7 @@ def best_rated(movie_avgs: DataFrame, n: int = 20, min_ratings: int | None = Non
         rows = rows.filter(F.col("rating_count") >= min_ratings)
     order = [F.col("avg_rating").desc_nulls_last(), F.col("movie_id"), F.col("title")]
     top = rows.orderBy(*order).limit(n)
+    # The cut holds at most n rows: numbering them in one partition is free.
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 
 

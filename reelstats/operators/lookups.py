@@ -25,6 +25,7 @@ def search_titles(movie_avgs: DataFrame, pattern: str, n: int = 20) -> DataFrame
         rows = rows.filter(F.col("title").rlike("(?iu)" + pattern))
     order = [F.col("avg_rating").desc_nulls_last(), F.col("movie_id"), F.col("title")]
     top = rows.orderBy(*order).limit(n)
+    # The cut holds at most n rows: numbering them in one partition is free.
     return (top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
             .select("rank", "movie_id", "title", "year", "avg_rating").orderBy("rank"))
 
