@@ -140,3 +140,11 @@ def test_lookup_top_rated_serves_boards(spark, fx):
     drama = rows(reports.lookup_top_viewed(spark, fx, dimension="genre", value="Drama"), "movie_id", "views")
     assert drama == [(1, 4), (3, 2), (5, 1)]
     assert rows(reports.lookup_top_viewed(spark, fx, dimension="age_band", value="1-5"), "rank") == []
+
+
+def test_parameters_of_catalogue_lookups(spark, fx):
+    assert rows(reports.distinct_years(spark, fx, descending=True), "year") == [
+        ("2000",), ("1995",), ("1980",), ("1971",), ("1919",)]
+    assert sorted(rows(reports.movies_by_year(spark, fx, year="1995"), "movie_id")) == [(1,), (3,)]
+    assert rows(reports.movies_by_year(spark, fx, year="2042"), "movie_id") == []
+    assert rows(reports.genres_for_state(spark, fx, state="None"), "genre") != []

@@ -48,3 +48,9 @@ def test_zip_csv_by_header_keeps_zeros_and_first_row(spark, tmp_path):
                                         "10001,UNIQUE,NJ\n20001,STANDARD,DC\n")
     lookup = {r.zip: r.state for r in prepare.zip_state_lookup(scan_zip_csv(spark, path)).collect()}
     assert lookup == {"01001": "MA", "10001": "NY", "20001": "DC"}
+
+
+def test_scan_lines_missing_field_is_null(spark, tmp_path):
+    path = write(tmp_path / "users.dat", "1::F::1::10::01001\n2::M::25\n")
+    got = {r.f0: (r.f2, r.f4) for r in scan_lines(spark, path, n_fields=5).collect()}
+    assert got == {"1": ("1", "01001"), "2": ("25", None)}
