@@ -48,7 +48,7 @@ def movie_avg_ratings(ratings_or_stats: DataFrame, movies: DataFrame) -> DataFra
     titled = per_movie.join(title_copies(movies, with_year=True), "movie_id")
     avg = F.try_divide(F.col("rating_sum").cast("double"), F.col("rating_count"))
     return (titled.select("movie_id", "title", "year", avg.alias("avg_rating"))
-            .orderBy(F.col("avg_rating").desc_nulls_last(), "movie_id", "title"))
+            .orderBy(F.col("avg_rating").desc_nulls_last(), "movie_id", "title", "year"))
 
 
 def rating_histogram(ratings: DataFrame, movies: DataFrame) -> DataFrame:

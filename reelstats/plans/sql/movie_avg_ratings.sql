@@ -5,4 +5,4 @@ movie_avg AS (
   GROUP BY r.movie_id, t.title, t.year)
 SELECT movie_id, title, year, avg_rating
 FROM movie_avg
-ORDER BY avg_rating DESC NULLS LAST, movie_id
+ORDER BY avg_rating DESC NULLS LAST, movie_id, title, year NULLS FIRST
