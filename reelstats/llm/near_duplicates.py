@@ -121,8 +121,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     of non-space characters; a text with fewer words than a shingle is one
     shingle. Returns one row per input row: ``doc_id``, ``text_key`` (a hash of
     the text, to tell rows with one id apart), ``n_shingles``,
-    ``component_id`` (the smallest id that links reach) and ``kept``, true
-    where both ids are equal. Texts without words (null and empty ones too)
+    ``component_id`` (the smallest id that links reach), ``kept``, true where
+    both ids are equal, and ``group``, a number for each group. Texts without words (null and empty ones too)
     link with nothing and are kept. Rows without an id join groups but never
     name them, unless no row of the group has an id.
 
@@ -163,8 +163,29 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
     named = sets.join(roots, "node", "left").select("set_id", "first_doc", F.coalesce("root", "node").alias("root"))
     names = named.groupBy("root").agg(F.min("first_doc").alias("component_id"))
-    named = named.join(names, "root").select("set_id", "component_id")
+    named = named.join(names, "root").select("set_id", "component_id", F.col("root").alias("group"))
     return (features.join(named, "set_id", "left")
-            .select("doc_id", "text_key", "n_shingles",
+            .select("doc_id", "text_key", "n_shingles", "group",
                     F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+
+
+def keep_one_of_each(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """Return ``docs`` with one row of each group of near duplicates.
+
+    It is a row with the smallest id of its group, see near_duplicates. Texts
+    without words all stay.
+    """
+    found = near_duplicates(docs, shingle_words, percent).where("kept")
+    counted = found.groupBy("group", "doc_id", "text_key").agg(F.count(F.lit(1)).alias("n"))
+    kept = stored(counted.where("group IS NOT NULL").groupBy("group").agg(F.min(F.struct("doc_id", "text_key", "n")).alias("k"))
+                  .select("k.*").unionByName(counted.where("group IS NULL").select("doc_id", "text_key", F.lit(1).cast("long").alias("n")))
+                  .toDF("kept_id", "kept_key", "n"), "kept")
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_key"))
+    same = F.expr("doc_id <=> kept_id AND text_key = kept_key")
+    result = rows.join(kept.where("n = 1"), same, "left_semi")
+    repeated = kept.where("n > 1")
+    if not repeated.isEmpty():
+        # The same id and text more than once: one such row is as good as another.
+        result = result.unionByName(rows.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text_key"]))
+    return result.select("row.*")

@@ -228,7 +228,7 @@ def _repeated(texts: DataFrame, length: int, gram: int = GRAM) -> DataFrame:
     return spans.unionByName(_repeated(left.select(*_TEXT, F.col("start").alias("base"), "text"), length, min(4 * gram, length)))
 
 
-def _without(length: int):
+def _without(length: int, as_text: bool):
     """Drop the bytes that repeated strings cover."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -241,23 +241,25 @@ def _without(length: int):
                     edges[span["start"] + span["starts"] + length - 1] -= 1
                 gone = np.cumsum(edges)[:-1] > 0
                 kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
-                out.append((len(data), len(data) - len(kept), int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum()), kept))
+                out.append((len(data), len(data) - len(kept), int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum()),
+                            kept.decode(errors="ignore") if as_text else kept))
             columns = list(zip(*out, strict=True)) or [[]] * 4
             yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), *[pa.array(c, pa.int64()) for c in columns[:3]], pa.array(columns[3], pa.binary())],
+                [batch.column("row"), *[pa.array(c, pa.int64()) for c in columns[:3]], pa.array(columns[3], pa.string() if as_text else pa.binary())],
                 ["row", "n_bytes", "n_removed", "n_spans", "kept"])
     return run
 
 
-def remove_repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, length: int = 400, as_text: bool = False) -> DataFrame:
     """Remove every byte covered by a ``length``-byte string that also starts elsewhere.
 
     ``docs`` needs a ``text``. Texts are read as UTF-8 bytes, null as empty;
     strings do not cross texts, but may repeat and overlap within one. All
     occurrences go, and are judged on the input. Returns one row per input
     row: ``row`` (the input columns as a struct), ``n_bytes``, ``n_removed``,
-    ``n_spans`` (maximal removed runs) and ``kept`` (the remaining bytes,
-    which may begin or end within a character).
+    ``n_spans`` (maximal removed runs) and ``kept``, the remaining bytes. A cut
+    may fall within a character; with ``as_text``, ``kept`` is a string without
+    the rest of it.
     """
     if length < GRAM:
         raise ValueError(f"length must be at least {GRAM}")
@@ -266,5 +268,5 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
     long = rows.where(F.octet_length("text") >= length).select(*_TEXT, F.lit(0).alias("base"), F.col("text").cast("binary"))
     spans = (_repeated(long, length).groupBy(*_TEXT)
              .agg(F.collect_set(F.struct("start", "starts")).alias("spans")))
-    schema = rows.select("row").schema.add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long").add("kept", "binary")
-    return rows.join(spans, _TEXT, "left").select("row", "text", "spans").mapInArrow(_without(length), schema)
+    schema = rows.select("row").schema.add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long").add("kept", "string" if as_text else "binary")
+    return rows.join(spans, _TEXT, "left").select("row", "text", "spans").mapInArrow(_without(length, as_text), schema)

@@ -73,16 +73,14 @@ def _patterns(text: str | None, insults: frozenset[str]) -> Counter:
     return Counter(p for clause in _CLAUSES.split(text) for p in _read_clause(_WORDS.findall(clause), insults))
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number of toxic and of other texts that hold each term."""
+def _uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The uses of every term: a word with the one before it, a stem with the word it begins."""
     for batch in batches:
-        counts = (Counter(), Counter())
         for text, toxic in zip(batch.column("text"), batch.column("toxic"), strict=True):
-            words = set(_WORDS.findall((text.as_py() or "").lower()))
-            counts[toxic.as_py()].update({t for w in words for t in _terms(w)})
-        terms = list(counts[0] | counts[1])
-        yield pa.RecordBatch.from_arrays([pa.array(terms, pa.string()), pa.array([counts[1][t] for t in terms], pa.int64()),
-                                          pa.array([counts[0][t] for t in terms], pa.int64())], ["term", "toxic", "other"])
+            words = _WORDS.findall((text.as_py() or "").lower())
+            uses = list({(t, before if t == word else word) for before, word in zip(["", *words], words) for t in _terms(word)})
+            yield pa.RecordBatch.from_arrays([pa.array([u[0] for u in uses], pa.string()), pa.array([u[1] for u in uses], pa.string()),
+                                              pa.array([toxic.as_py()] * len(uses), pa.int32())], ["term", "use", "toxic"])
 
 
 def _sample(docs: DataFrame, labels: DataFrame, each: int) -> DataFrame:
@@ -94,12 +92,13 @@ def _sample(docs: DataFrame, labels: DataFrame, each: int) -> DataFrame:
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
 
 
-def learn_grammar(docs: DataFrame, labels: DataFrame, each: int = 4000, lexicon: int = 5000) -> tuple[frozenset[str], dict[str, float]]:
+def learn_grammar(docs: DataFrame, labels: DataFrame, each: int = 2000, lexicon: int = 5000) -> tuple[frozenset[str], dict[str, float]]:
     """Learn the insult lexicon and the weight of each clause pattern.
 
     ``labels`` has doc_id and toxic (0 or 1); at most ``each`` ids of either
     label are read. A term enters the lexicon, of at most ``lexicon`` terms, if
-    nine in ten texts with it are toxic and chance does not explain that.
+    nine in ten of its uses are in toxic texts and chance does not explain
+    that. A use counts once, so copies of a text add nothing.
     Without toxic labels the lexicon is empty.
     """
     sample = _sample(docs, labels, each)
@@ -107,14 +106,14 @@ def learn_grammar(docs: DataFrame, labels: DataFrame, each: int = 4000, lexicon:
     share = totals.get(1, 0) / max(1, sum(totals.values()))
     if not 0 < share < 1:
         return frozenset(), dict(PATTERNS)
-    counts = sample.mapInArrow(_count_terms, "term string, toxic bigint, other bigint").groupBy("term").agg(
-        F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
+    uses = (sample.mapInArrow(_uses, "term string, use string, toxic int").distinct()
+            .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("other")))
     # Log likelihood of the counts against the overall share of toxic texts.
     seen = F.col("toxic") + F.col("other")
     surprise = 2 * (F.col("toxic") * F.log(F.col("toxic") / (seen * share))
                     + F.when(F.col("other") > 0, F.col("other") * F.log(F.col("other") / (seen * (1 - share)))).otherwise(0.0))
-    terms = (counts.where("toxic > 0").withColumn("surprise", surprise)
-             .where((F.col("surprise") > 26) & (F.col("toxic") * (1 - share) > 9 * F.col("other") * share))
+    terms = (uses.where("toxic > 0").withColumn("surprise", surprise)
+             .where((F.col("surprise") > 24) & (F.col("toxic") * (1 - share) > 9 * F.col("other") * share))
              .orderBy(F.desc("surprise"), "term").limit(lexicon))
     insults = frozenset(r.term for r in terms.collect())
 
