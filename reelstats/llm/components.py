@@ -27,7 +27,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     before, now = None, _state(links)
     while now != before:
         both = links.unionByName(links.select(F.col("root").alias("node"), F.col("node").alias("root")))
-        least = both.groupBy("node").agg(F.least(F.min("root"), F.col("node")).alias("least"))
+        least = stored(both.groupBy("node").agg(F.least(F.min("root"), F.col("node")).alias("least")), "links")
         large = (both.join(least, "node").where("root > node")
                  .select(F.col("root").alias("node"), F.col("least").alias("root")).distinct())
         least = large.groupBy("node").agg(F.min("root").alias("least"))

@@ -141,7 +141,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
                   .withColumn("node", F.monotonically_increasing_id()), "sets")
 
     posts = sets.select("node", F.explode("posts").alias("post"))
-    shared = posts.groupBy("post").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = stored(posts.groupBy("post").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "shared")
     # A pair with enough matches shares one of each member's rarest posts, so
     # all but the most frequent MATCHES - 1 are looked up.
     lists = stored(posts.join(shared, "post").groupBy("node")
@@ -150,12 +150,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
                    .select("node", "fame", F.explode(F.slice("posts", F.lit(1), F.size("posts") - MATCHES + 1)).alias("p"))
                    .select("node", "fame", "p.post"), "posts")
 
-    centres = lists.groupBy("post").agg(F.max(F.struct("fame", "node")).alias("c")).select("post", F.col("c.node").alias("centre"))
+    centres = stored(lists.groupBy("post").agg(F.max(F.struct("fame", "node")).alias("c"))
+                     .select("post", F.col("c.node").alias("centre")), "centres")
     pairs = lists.join(centres, "post").where("node != centre").select(*_ordered("node", "centre")).distinct()
     links = stored(_confirmed(pairs, sets, docs, shingle_words, percent), "links")
     grouped = lists.join(connected_components(links), "node", "left").select(
         "post", "node", F.coalesce("root", "node").alias("root"))
-    mixed = grouped.groupBy("post").agg(F.min("root").alias("r"), F.max("root").alias("s")).where("r < s").select("post")
+    mixed = stored(grouped.groupBy("post").agg(F.min("root").alias("r"), F.max("root").alias("s")).where("r < s").select("post"), "mixed")
     apart = stored(grouped.join(mixed, "post", "left_semi"), "apart")
     x, y = apart.toDF("post", "x", "r"), apart.toDF("post", "y", "s")
     rest = x.join(y, "post").where("r < s").select(*_ordered("x", "y")).distinct()

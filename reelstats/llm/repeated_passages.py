@@ -200,8 +200,9 @@ def _repeated(texts: DataFrame, length: int, gram: int = GRAM) -> DataFrame:
     share. Grams as long as the strings leave nothing to compare.
     """
     pieces = stored(texts.mapInArrow(_pieces(length, gram), _PIECE), "pieces")
-    shared = (pieces.groupBy("gram").agg(F.count(F.lit(1)).alias("n"), F.min("digest").alias("lo"), F.max("digest").alias("hi"))
-              .where("n > 1").select("gram", (F.col("lo") != F.col("hi")).alias("mixed")))
+    shared = stored(pieces.groupBy("gram").agg(
+                        F.count(F.lit(1)).alias("n"), F.min("digest").alias("lo"), F.max("digest").alias("hi"))
+                    .where("n > 1").select("gram", (F.col("lo") != F.col("hi")).alias("mixed")), "grams")
     pieces = stored(pieces.join(shared, "gram"), "shared")
     span = [*_TEXT, (F.col("base") + F.col("start")).alias("start"), "starts"]
     alike = pieces.where("not mixed").select(*span)
