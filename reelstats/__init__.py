@@ -23,4 +23,4 @@ __all__ = ["functions", "sources", "operators", "plans", "streaming"]
 
 # Layout version of stored tables and stream checkpoints; part of every store
 # path, so that a new layout never reads state written by an older one.
-STORE_LAYOUT = "2"
+STORE_LAYOUT = "3"

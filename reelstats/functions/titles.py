@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 # A final "(dddd)" with optional white space around it.
 _YEAR_SUFFIX = r"\s*\([0-9]{4}\)\s*\z"
 _YEAR_GROUP = r"\(([0-9]{4})\)\s*\z"
-# The strict form: text ending in a non-space character, then exactly one
+# The strict form: text ending in anything but a space, then exactly one
 # space, "(dddd)" and nothing after.
-_WELL_FORMED = r"(?s)\A.*\S \([0-9]{4}\)\z"
+_WELL_FORMED = r"(?s)\A.*[^ ] \([0-9]{4}\)\z"
 
 
 def release_year(raw_title: Column) -> Column:

@@ -47,15 +47,19 @@ def shares(distributions: DataFrame) -> DataFrame:
 def totals_by_dimension(distributions: DataFrame, reports: dict[str, str]) -> DataFrame:
     """report, total_views, segments, row_count, consistent from the rows of
     ``genre_distributions``; ``reports`` maps dimension to report name."""
-    names = F.create_map(*[F.lit(x) for kv in reports.items() for x in kv])
-    per = distributions.filter(F.col("dimension").isin(list(reports))).groupBy("dimension").agg(
+    rows = distributions.filter(F.col("dimension").isin(list(reports)))
+    names = rows.sparkSession.createDataFrame(list(reports.items()), "dimension string, report string")
+    per = rows.groupBy("dimension").agg(
         F.sum("views").cast("bigint").alias("total_views"),
         (F.count_distinct("segment") + F.max(F.col("segment").isNull().cast("int"))).cast("bigint").alias("segments"),
         F.count(F.lit(1)).alias("row_count"))
     w = Window.partitionBy(F.lit(1))
     total = F.coalesce(F.col("total_views"), F.lit(0))
-    return per.select(F.element_at(names, F.col("dimension")).alias("report"), "total_views", "segments",
-                      "row_count", (F.min(total).over(w) == F.max(total).over(w)).alias("consistent"))
+    # A report without rows has a total of its own: none.
+    return (names.join(per, "dimension", "left").select(
+        "report", "total_views", F.coalesce("segments", F.lit(0)).cast("bigint").alias("segments"),
+        F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"),
+        (F.min(total).over(w) == F.max(total).over(w)).alias("consistent")))
 
 
 def top_genre(distribution: DataFrame, segment: str) -> DataFrame:
@@ -66,44 +70,6 @@ def top_genre(distribution: DataFrame, segment: str) -> DataFrame:
             .select(segment, "genre", "views"))
 
 
-def genre_share(distributions: dict[str, DataFrame]) -> DataFrame:
-    """dimension, segment, genre, views, share: each genre's fraction of its
-    segment's views summed over genres (a rating counts once per genre, so
-    this is not a share of ratings). Keys are 'state', 'occupation' and
-    'age_group'; each distribution's first column is its segment."""
-    parts = []
-    for dimension, dist in distributions.items():
-        seg = dist.columns[0]
-        parts.append(dist.select(F.lit(dimension).alias("dimension"),
-                                 F.col(seg).cast("string").alias("segment"), "genre", "views"))
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    total = F.sum("views").over(Window.partitionBy("dimension", "segment"))
-    return rows.withColumn("share", F.try_divide(F.col("views").cast("double"), total))
-
-
-def distribution_totals(distributions: dict[str, DataFrame]) -> DataFrame:
-    """report, total_views, segments (null counted as one), row_count and
-    consistent: true on every row exactly when all totals are equal."""
-    parts = []
-    for report, dist in distributions.items():
-        seg = F.col(dist.columns[0])
-        parts.append(dist.agg(
-            F.lit(report).alias("report"),
-            F.sum("views").cast("bigint").alias("total_views"),
-            (F.count_distinct(seg) + F.max(seg.isNull().cast("int"))).cast("bigint").alias("segments"),
-            F.count(F.lit(1)).alias("row_count")))
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    # Three rows, one per report: a window over all of them is free.
-    w = Window.partitionBy(F.lit(1))
-    total = F.coalesce(F.col("total_views"), F.lit(0))
-    consistent = F.min(total).over(w) == F.max(total).over(w)
-    return rows.withColumn("consistent", consistent)
-
-
 def assert_consistent(totals: DataFrame) -> None:
     """Raise when the reports do not account for the same ratings (an action)."""
     bad = totals.filter(~F.col("consistent")).select("report", "total_views").collect()

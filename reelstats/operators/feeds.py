@@ -101,33 +101,43 @@ def latest_ratings(candidates: DataFrame) -> DataFrame:
 
 
 # -- catalogue and user upserts ---------------------------------------------
-def _feed_winners(parsed: DataFrame, key: str, value_cols: list[str]) -> DataFrame:
-    order = F.struct("received_at", "drop_id", "line_no")
-    return (parsed.groupBy(key).agg(F.max_by(F.struct(*value_cols), order).alias("feed_row")))
+ARRIVAL = ["received_at", "drop_id", "line_no"]
 
 
 def upsert_rows(base: DataFrame, parsed: DataFrame, key: str, value_cols: list[str],
-                base_order: str | None = None) -> DataFrame:
-    """One row per key found in either input. A key with parsed feed rows
-    takes its latest one (received_at, then drop_id, then line_no); any other
-    key keeps its base row (the first in ``base_order`` if it has several).
-    Rerunning with the stored result as ``base`` and the same feed rows gives
-    the same rows, because feed rows always win over base rows."""
+                base_order: str | None = None, stored: DataFrame | None = None) -> DataFrame:
+    """One row per key found in any input: the key, its values and ARRIVAL.
+
+    A key with feed rows takes the latest (received_at, then drop_id, then
+    line_no), whether it came now or is ``stored`` from an earlier run, so an
+    older drop that comes late changes nothing. Any other key keeps its base
+    row (the first in ``base_order`` if it has several), and a stored one if
+    the base no longer has it. ARRIVAL is null for base rows.
+    """
+    values = F.struct(*value_cols)
+    fed = parsed.select(key, *value_cols, *ARRIVAL)
     if base_order is not None:
-        base_rows = base.groupBy(key).agg(F.min_by(F.struct(*value_cols), base_order).alias("base_row"))
+        base_rows = base.groupBy(key).agg(F.min_by(values, base_order).alias("base_row"))
     else:
-        base_rows = base.select(key, F.struct(*value_cols).alias("base_row"))
-    merged = base_rows.join(_feed_winners(parsed, key, value_cols), key, "full_outer")
-    chosen = F.when(F.col("feed_row").isNotNull(), F.col("feed_row")).otherwise(F.col("base_row"))
-    return merged.select(key, chosen.alias("row")).select(key, *[F.col(f"row.{c}").alias(c) for c in value_cols])
-
-
-def upsert_movies(movies_in_file_order: DataFrame, parsed_movies: DataFrame) -> DataFrame:
-    """movie_id, raw_title, raw_genres: the current catalogue row per id."""
+        base_rows = base.select(key, values.alias("base_row"))
+    if stored is not None:
+        fed = fed.unionByName(stored.filter(F.col("drop_id").isNotNull()).select(fed.columns))
+        old = stored.filter(F.col("drop_id").isNull()).select(key, values.alias("old_row"))
+        base_rows = (base_rows.join(old, key, "full_outer")
+                     .select(key, F.coalesce("base_row", "old_row").alias("base_row")))
+    latest = fed.groupBy(key).agg(F.max_by(F.struct(*value_cols, *ARRIVAL), F.struct(*ARRIVAL)).alias("feed_row"))
+    merged = base_rows.join(latest, key, "full_outer")
+    fed_now = F.col("feed_row").isNotNull()
+    return merged.select(key, *[F.when(fed_now, F.col(f"feed_row.{c}")).otherwise(F.col(f"base_row.{c}")).alias(c)
+                                for c in value_cols], *[F.col(f"feed_row.{c}").alias(c) for c in ARRIVAL])
+
+
+def upsert_movies(movies_in_file_order: DataFrame, parsed_movies: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """movie_id, raw_title, raw_genres and ARRIVAL: the current catalogue row per id."""
     order = "file_order" if "file_order" in movies_in_file_order.columns else None
-    return upsert_rows(movies_in_file_order, parsed_movies, "movie_id", ["raw_title", "raw_genres"], order)
+    return upsert_rows(movies_in_file_order, parsed_movies, "movie_id", ["raw_title", "raw_genres"], order, stored)
 
 
-def upsert_users(users: DataFrame, parsed_users: DataFrame) -> DataFrame:
-    """user_id, gender, age, occupation, zipcode: the current row per id."""
-    return upsert_rows(users, parsed_users, "user_id", ["gender", "age", "occupation", "zipcode"])
+def upsert_users(users: DataFrame, parsed_users: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """user_id, gender, age, occupation, zipcode and ARRIVAL: the current row per id."""
+    return upsert_rows(users, parsed_users, "user_id", ["gender", "age", "occupation", "zipcode"], None, stored)

@@ -17,7 +17,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from reelstats.operators.prepare import genre_copies
 
@@ -41,49 +40,18 @@ def distinct_raters_by_segment_genre(ratings: DataFrame, segments: DataFrame, se
         F.hll_sketch_estimate(F.hll_union_agg("sk")).cast("double").alias("raters_estimate"))
 
 
-_SUMMARY = StructType([StructField("movie_id", LongType(), True),
-                       StructField("count", LongType(), False),
-                       StructField("rows", LongType(), False)])
-
-
-def _misra_gries(k: int):
-    def summarize(batches):
-        import pandas as pd
-
-        counters = pd.Series(dtype="int64")
-        rows = 0
-        for batch in batches:
-            rows += len(batch)
-            merged = counters.add(batch["movie_id"].value_counts(), fill_value=0)
-            if len(merged) > k:
-                cut = merged.nlargest(k + 1).iloc[-1]
-                merged = merged[merged > cut] - cut
-            counters = merged.astype("int64")
-        yield pd.DataFrame({"movie_id": counters.index.astype("int64"),
-                            "count": counters.to_numpy(dtype="int64"), "rows": 0})
-        yield pd.DataFrame({"movie_id": pd.array([None], dtype="Int64"), "count": [0], "rows": [rows]})
-    return summarize
-
-
-def heavy_movies(ratings: DataFrame, support: float = 0.01, k: int = 2000) -> DataFrame:
+def heavy_movies(ratings: DataFrame, support: float = 0.01, tracked: int = 8192) -> DataFrame:
     """movie_id, views_estimate for every movie holding at least ``support``
-    of all ratings rows; none holding less than ``support - 1/(k+1)`` is
-    reported.
+    of all ratings rows; none holding clearly less is reported.
 
-    Estimates undercount by at most rows / (k + 1), so a movie is reported
-    when its estimate reaches ``support - 1/(k+1)`` of all rows: every heavy
-    movie passes, and no movie whose true count is below that bound can.
+    Spark's frequent-items sketch follows ``tracked`` ids and merges across
+    tasks; at most 1 / support movies can be heavy, twice as many are read.
     """
-    summaries = ratings.select("movie_id").mapInPandas(_misra_gries(k), _SUMMARY)
-    merged = summaries.groupBy("movie_id").agg(F.sum("count").alias("count"), F.sum("rows").alias("rows"))
-    # The total row count is the sum over partitions: one row, joined on a
-    # constant key to every candidate.
-    total = merged.filter(F.col("movie_id").isNull()).select(F.lit(1).alias("_k"), F.col("rows").alias("total"))
-    candidates = merged.filter(F.col("movie_id").isNotNull()).withColumn("_k", F.lit(1))
-    threshold = (support - 1.0 / (k + 1)) * F.col("total")
-    return (candidates.join(F.broadcast(total), "_k")
-            .filter(F.col("count") >= threshold)
-            .select("movie_id", F.col("count").cast("double").alias("views_estimate")))
+    top = F.expr(f"approx_top_k(movie_id, {int(2 / support)}, {tracked})")
+    found = ratings.agg(top.alias("top"), F.count(F.lit(1)).alias("total"))
+    return (found.select(F.explode("top").alias("t"), "total")
+            .filter((F.col("t.count") >= support * F.col("total")) & F.col("t.item").isNotNull())
+            .select(F.col("t.item").alias("movie_id"), F.col("t.count").cast("double").alias("views_estimate")))
 
 
 def activity_percentiles(ratings: DataFrame, percentiles=(0.5, 0.9, 0.99), accuracy: int = 10000) -> DataFrame:

@@ -9,8 +9,10 @@ stores the same rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelstats.operators import feeds
 from reelstats.plans.ingest import ingest_drops
@@ -38,7 +40,10 @@ def parse_user_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feeds.quarantine_bad_lines(load_inputs(spark, data_dir).feed_lines)
+    """Store the lines that break their feed's rule in a table of their own; return it."""
+    store = TableStore(spark, default_store_root(spark, data_dir) + "/quarantine")
+    store.write("bad_lines", feeds.quarantine_bad_lines(load_inputs(spark, data_dir).feed_lines), S.QUARANTINE)
+    return store.read("bad_lines", S.QUARANTINE)
 
 
 def ingest_feed_drops(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,19 +70,22 @@ def current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.select("user_id", "movie_id", "rating", "epoch_s")
 
 
+def _stored_merge(store: TableStore, name: str, schema: StructType, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Merge into a stored table, which keeps when each row arrived; return the table's own columns."""
+    kept = S.struct_of(*[(f.name, f.dataType) for f in schema.fields], ("received_at", S.TS), ("drop_id", S.L), ("line_no", S.L))
+    store.write(name, merge(store.read_or_empty(name, kept)), kept)
+    return store.read(name, kept).select(schema.fieldNames())
+
+
 def upsert_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = load_inputs(spark, data_dir)
     store = TableStore(spark, default_store_root(spark, data_dir) + "/merges")
-    base = store.read("catalogue", S.MOVIES) if store.has("catalogue") else inp.movies_in_file_order
-    merged = feeds.upsert_movies(base, feeds.parse_movie_lines(inp.feed_lines))
-    store.write("catalogue", merged, S.MOVIES)
-    return store.read("catalogue", S.MOVIES)
+    return _stored_merge(store, "catalogue", S.MOVIES, lambda stored: feeds.upsert_movies(
+        inp.movies_in_file_order, feeds.parse_movie_lines(inp.feed_lines), stored))
 
 
 def upsert_users(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = load_inputs(spark, data_dir)
     store = TableStore(spark, default_store_root(spark, data_dir) + "/merges")
-    base = store.read("user_table", S.USERS) if store.has("user_table") else inp.users
-    merged = feeds.upsert_users(base, feeds.parse_user_lines(inp.feed_lines))
-    store.write("user_table", merged, S.USERS)
-    return store.read("user_table", S.USERS)
+    return _stored_merge(store, "user_table", S.USERS, lambda stored: feeds.upsert_users(
+        inp.users, feeds.parse_user_lines(inp.feed_lines), stored))

@@ -18,7 +18,6 @@ replaced.
 from __future__ import annotations
 
 import hashlib
-import os
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -183,36 +182,35 @@ def load_base_tables(spark: SparkSession, inputs: Inputs, store_root: str, run_i
     return spark.createDataFrame([(k, counts[k]) for k in BASE_TABLES], S.TABLE_COUNT)
 
 
-def input_fingerprint(data_dir: str) -> str:
-    """An id for a data folder and the state of its input files, so that a
-    rerun over unchanged inputs finds the tables of the stopped run."""
-    parts = [data_dir.rstrip("/")]
-    for name in ("movies", "ratings", "users", "zip_codes"):
-        path = table_path(data_dir, name)
-        local = path.replace("file:", "", 1)
-        if os.path.exists(local):
-            st = os.stat(local)
-            parts.append(f"{name}:{st.st_size}:{st.st_mtime_ns}")
-    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
+def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
+    """An id for the state of a folder's input files, so that a rerun over
+    unchanged inputs finds the tables of the stopped run. Spark lists the
+    files, so any storage it reads will do; their contents are not read."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load([table_path(data_dir, name) for name in ("movies", "ratings", "users", "zip_codes")]))
+    state = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return hashlib.sha1(repr(tuple(state)).encode()).hexdigest()[:16]
 
 
 def default_store_root(spark: SparkSession, data_dir: str) -> str:
-    """The store kept for a data folder, under the shared folder."""
-    return f"{shared_dir(spark)}/reelstats/store/v{STORE_LAYOUT}/{input_fingerprint(data_dir)}"
+    """The store kept for a data folder, under the shared folder. It stays the
+    same when the inputs change, so ledgers and merged tables go on."""
+    name = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/reelstats/store/v{STORE_LAYOUT}/{name}"
 
 
 def refresh_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full refresh of the store kept for ``data_dir``."""
     return refresh(spark, load_inputs(spark, data_dir), default_store_root(spark, data_dir),
-                   run_id=input_fingerprint(data_dir), resume=False)
+                   run_id=input_fingerprint(spark, data_dir), resume=False)
 
 
 def resume_refresh_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finish a stopped refresh of the store kept for ``data_dir``."""
     return refresh(spark, load_inputs(spark, data_dir), default_store_root(spark, data_dir),
-                   run_id=input_fingerprint(data_dir), resume=True)
+                   run_id=input_fingerprint(spark, data_dir), resume=True)
 
 
 def load_base_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_base_tables(spark, load_inputs(spark, data_dir), default_store_root(spark, data_dir),
-                            run_id=input_fingerprint(data_dir))
+                            run_id=input_fingerprint(spark, data_dir))

@@ -1,7 +1,7 @@
 """Streaming jobs over a data folder.
 
-Each streams one table file of the folder (``ratings.parquet``,
-``feed_lines.parquet``) with an available-now trigger and returns the table
+Each streams one table of the folder (``ratings`` or ``feed_lines``, a file or
+a folder of files) with an available-now trigger and returns the table
 it publishes. Checkpoints and published tables live in the store kept for the
 folder, so running a job again resumes from its checkpoint: files already
 read are not read again and the published result stays the same.
@@ -25,11 +25,11 @@ def _paths(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
 
 
 def _ratings(data_dir: str) -> StreamSource:
-    return StreamSource(data_dir, "ratings.parquet")
+    return StreamSource(data_dir, "ratings")
 
 
 def _feed(data_dir: str) -> StreamSource:
-    return StreamSource(data_dir, "feed_lines.parquet")
+    return StreamSource(data_dir, "feed_lines")
 
 
 def stream_top_viewed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,6 @@ passed through.
 
 from __future__ import annotations
 
-import os
 import threading
 import time
 import uuid
@@ -44,9 +43,6 @@ class TableStore:
         return f"{self.root}/_manifest"
 
     def manifest(self) -> DataFrame:
-        local = self.manifest_path.removeprefix("file:")
-        if "://" not in local and not os.path.isdir(local):
-            return self.spark.createDataFrame([], S.MANIFEST)  # nothing stored yet
         try:
             # One folder per commit, so concurrent writers never share a
             # committer's temporary folder.

@@ -16,6 +16,7 @@ are joined to the aggregate when it is published, never to each rating.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,20 +34,20 @@ from reelstats.sources.store import TableStore
 
 @dataclass
 class StreamSource:
-    """A folder of Parquet files arriving over time, optionally filtered by
-    a file-name glob, read at most ``max_files`` files per micro-batch."""
+    """Parquet files arriving over time in a folder or, if ``table`` is given,
+    in that table of the folder; read at most ``max_files`` files per
+    micro-batch."""
 
     folder: str
-    glob: str | None = None
+    table: str | None = None
     max_files: int | None = None
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         reader = spark.readStream.schema(schema)
-        if self.glob:
-            reader = reader.option("pathGlobFilter", self.glob)
         if self.max_files:
             reader = reader.option("maxFilesPerTrigger", self.max_files)
-        return reader.parquet(self.folder)
+        # As a pattern, the path may name a single file as well as a folder.
+        return reader.parquet(f"{self.folder.rstrip('/')}/{{{self.table}.parquet}}" if self.table else self.folder)
 
 
 def _published(store: TableStore, name: str, batch_id: int) -> bool:
@@ -193,9 +194,11 @@ def feed_ingest(spark: SparkSession, feed_lines: StreamSource, store_root: str,
     lines = feed_lines.read(spark, S.FEED_LINES).dropDuplicates(["drop_id", "line_no"])
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        tag = f"stream-{batch_id}"
-        if tag not in committed_batches(store):
-            load_batch(store, batch, tag)
+        # Each attempt has an id of its own: parts that a stopped attempt left
+        # behind stay uncommitted when the micro-batch is replayed.
+        tag = f"stream-{batch_id}-"
+        if not any(done.startswith(tag) for done in committed_batches(store)):
+            load_batch(store, batch, tag + uuid.uuid4().hex)
 
     _run(lines.writeStream.foreachBatch(load), checkpoint)
     return ledger(store)

@@ -78,8 +78,10 @@ def test_empty_inputs_give_empty_reports(spark):
     assert catalog.movie_avg_ratings(ratings, m).count() == 0
     assert lb.top_viewed(ratings, m).count() == 0
     assert lb.viewed_per_genre(ratings, m).count() == 0
-    totals = dist.distribution_totals({"a": spark.createDataFrame([], S.distribution("state"))}).collect()
-    assert totals[0].total_views is None and totals[0].row_count == 0
+    one = spark.createDataFrame([("a", "MA", "Drama", 3)], "dimension string, segment string, genre string, views long")
+    totals = dist.totals_by_dimension(one, {"a": "first", "b": "second"}).collect()
+    assert {(t.report, t.total_views, t.segments, t.row_count, t.consistent) for t in totals} == {
+        ("first", 3, 1, 1, False), ("second", None, 0, 0, False)}
 
 
 T0 = dt.datetime(2003, 3, 1, tzinfo=dt.timezone.utc)

@@ -46,6 +46,6 @@ def test_ordered_reports_keep_their_order(spark, data_root):
         assert diff(job(name)(spark, data_dir), data_dir, reference_sql(name), ordered=True) == "", name
 
 
-def test_fingerprint_is_stable(data_root):
-    assert input_fingerprint(f"{data_root}/sf0.01") == input_fingerprint(f"{data_root}/sf0.01/")
-    assert input_fingerprint(f"{data_root}/sf0.01") != input_fingerprint(f"{data_root}/odd")
+def test_fingerprint_is_stable(spark, data_root):
+    assert input_fingerprint(spark, f"{data_root}/sf0.01") == input_fingerprint(spark, f"{data_root}/sf0.01/")
+    assert input_fingerprint(spark, f"{data_root}/sf0.01") != input_fingerprint(spark, f"{data_root}/odd")
