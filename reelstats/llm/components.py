@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from reelstats.llm.storage import stored
 
 
-def _state(links: DataFrame) -> tuple:
-    return tuple(links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "root"))).first())
+def _settled(links: DataFrame) -> bool:
+    """Whether every node has one root, and no root has another."""
+    ends = links.select(F.explode(F.array(F.struct(F.col("node").alias("id"), F.lit(1).alias("low")),
+                                          F.struct(F.col("root").alias("id"), F.lit(0).alias("low")))).alias("e")).select("e.*")
+    return ends.groupBy("id").agg(F.sum("low").alias("n"), F.min("low").alias("low")).where("n > 1 OR (n = 1 AND low = 0)").isEmpty()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -24,8 +27,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     a, b = (F.col(c) for c in links.columns)
     links = stored(links.where(a != b)
                    .select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root")).distinct(), "links")
-    before, now = None, _state(links)
-    while now != before:
+    while not _settled(links):
         both = links.unionByName(links.select(F.col("root").alias("node"), F.col("node").alias("root")))
         least = stored(both.groupBy("node").agg(F.least(F.min("root"), F.col("node")).alias("least")), "links")
         large = (both.join(least, "node").where("root > node")
@@ -36,5 +38,4 @@ def connected_components(links: DataFrame) -> DataFrame:
                                            F.struct(F.col("root").alias("node"), F.col("least").alias("root")))).alias("l"))
                  .select("l.*").where("node != root").distinct())
         links = stored(small, "links")
-        before, now = now, _state(links)
     return links

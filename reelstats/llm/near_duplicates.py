@@ -154,13 +154,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
                      .select("post", F.col("c.node").alias("centre")), "centres")
     pairs = lists.join(centres, "post").where("node != centre").select(*_ordered("node", "centre")).distinct()
     links = stored(_confirmed(pairs, sets, docs, shingle_words, percent), "links")
-    grouped = lists.join(connected_components(links), "node", "left").select(
+    roots = connected_components(links)
+    grouped = lists.join(roots, "node", "left").select(
         "post", "node", F.coalesce("root", "node").alias("root"))
     mixed = stored(grouped.groupBy("post").agg(F.min("root").alias("r"), F.max("root").alias("s")).where("r < s").select("post"), "mixed")
-    apart = stored(grouped.join(mixed, "post", "left_semi"), "apart")
-    x, y = apart.toDF("post", "x", "r"), apart.toDF("post", "y", "s")
-    rest = x.join(y, "post").where("r < s").select(*_ordered("x", "y")).distinct()
-    roots = connected_components(links.unionByName(_confirmed(rest, sets, docs, shingle_words, percent)))
+    if not mixed.isEmpty():
+        apart = stored(grouped.join(mixed, "post", "left_semi"), "apart")
+        x, y = apart.toDF("post", "x", "r"), apart.toDF("post", "y", "s")
+        rest = x.join(y, "post").where("r < s").select(*_ordered("x", "y")).distinct()
+        more = stored(_confirmed(rest, sets, docs, shingle_words, percent), "links")
+        if not more.isEmpty():
+            roots = connected_components(roots.toDF("a", "b").unionByName(more))
 
     named = sets.join(roots, "node", "left").select("set_id", "first_doc", F.coalesce("root", "node").alias("root"))
     names = named.groupBy("root").agg(F.min("first_doc").alias("component_id"))
