@@ -4,8 +4,9 @@ Every document is the set of its word shingles. Its signature holds, for each
 of ``COORDINATES`` hash functions, the smallest hash of the set; two sets agree
 in a coordinate with a probability equal to their Jaccard similarity. Documents
 are posted under each (coordinate, value) pair, collisions are counted, pairs
-with at least ``MATCHES`` of them are compared on their full shingle sets, and
-confirmed links are followed to groups.
+with at least ``MATCHES`` of them are compared on their full shingle sets, unless
+a few parity bits already show that these differ too much, and confirmed links
+are followed to groups.
 """
 
 from __future__ import annotations
@@ -25,6 +26,9 @@ from reelstats.llm.words import hash_words, shingle_hashes, text_blocks
 COORDINATES = 32
 # A pair at 85% similarity has fewer matches about once in a million.
 MATCHES = 16
+# Bits that tell whether a set has an odd number of hashes in each of as many
+# bins. Sets differ in at least as many shingles as in bits.
+PARITY_BITS = 1024
 
 _SEEDS = np.random.Generator(np.random.PCG64(7)).integers(1, 2**63, COORDINATES, dtype=np.uint64) | np.uint64(1)
 
@@ -51,26 +55,32 @@ def _set_id(distinct: np.ndarray) -> bytes:
     return xxhash.xxh3_128_digest(distinct.tobytes())
 
 
+def _parity(distinct: np.ndarray) -> np.ndarray:
+    odd = np.bincount((distinct % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _features(size: int):
-    """Per document: number of shingles, id of the shingle set, its posts."""
+    """Per document: number of shingles, id of the shingle set, its parity bits and posts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, ids, posts = [], [], []
+            counts, ids, parity, posts = [], [], [], []
             for length, full, sets in _shingle_sets(batch.column("text"), size):
-                n, i, p = [0] * length, [None] * length, [None] * length
+                n, i, b, p = [0] * length, [None] * length, [None] * length, [None] * length
                 if full:
                     begins = np.cumsum([0, *map(len, sets[:-1])])
                     signatures = _signatures(np.concatenate(sets), begins)
                     for at, shingles, signature in zip(full, sets, signatures, strict=True):
                         distinct = np.unique(shingles)
-                        n[at], i[at], p[at] = len(distinct), _set_id(distinct), signature
+                        n[at], i[at], b[at], p[at] = len(distinct), _set_id(distinct), _parity(distinct), signature
                 counts += n
                 ids += i
+                parity += b
                 posts += p
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("text_key"), pa.array(counts, pa.int64()),
-                 pa.array(ids, pa.binary()), pa.array(posts, pa.list_(pa.int64()))],
-                ["doc_id", "text_key", "n_shingles", "set_id", "posts"])
+                 pa.array(ids, pa.binary()), pa.array(parity, pa.list_(pa.int64())), pa.array(posts, pa.list_(pa.int64()))],
+                ["doc_id", "text_key", "n_shingles", "set_id", "parity", "posts"])
     return run
 
 
@@ -90,6 +100,16 @@ def _common(a: str, b: str) -> Column:
     return F.size(F.array_intersect(a, b))
 
 
+def _may_link(percent: int) -> Column:
+    """Whether the parity bits of ``x`` and ``y`` leave room for a link.
+
+    Sets of m shingles together that differ in d have (m - d) / 2 in common and
+    (m + d) / 2 in all. Long sets that differ in many shingles always pass.
+    """
+    bits = sum((F.bit_count(F.col("x.parity")[i].bitwiseXOR(F.col("y.parity")[i])) for i in range(PARITY_BITS // 64)), F.lit(0))
+    return bits * (100 + percent) <= (F.col("x.n_shingles") + F.col("y.n_shingles")) * (100 - percent)
+
+
 def _ordered(a: str, b: str) -> list[Column]:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
@@ -102,7 +122,8 @@ def _both(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs whose signatures match often enough and whose full sets are similar."""
-    pairs = stored(_both(pairs, sets, "posts").where(_common("x", "y") >= MATCHES).select("a", "b"), "candidates")
+    pairs = stored(_both(pairs, sets, "signature").where(_may_link(percent))
+                   .where(_common("x.posts", "y.posts") >= MATCHES).select("a", "b"), "candidates")
     wanted = sets.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node", "left_semi")
     rows = wanted.select("sample.doc_id", "sample.text_key").distinct()
     texts = docs.join(rows, docs.doc_id.eqNullSafe(rows.doc_id) & (docs.text_key == rows.text_key), "left_semi")
@@ -134,13 +155,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     features = stored(docs.mapInArrow(
         _features(shingle_words),
-        "doc_id bigint, text_key bigint, n_shingles bigint, set_id binary, posts array<bigint>"), "signatures")
+        "doc_id bigint, text_key bigint, n_shingles bigint, set_id binary, parity array<bigint>, posts array<bigint>"), "signatures")
     sets = stored(features.where("n_shingles > 0").groupBy("set_id")
                   .agg(F.min("doc_id").alias("first_doc"), F.min(F.struct("doc_id", "text_key")).alias("sample"),
-                       F.first("posts").alias("posts"))
+                       F.first(F.struct("n_shingles", "parity", "posts")).alias("signature"))
                   .withColumn("node", F.monotonically_increasing_id()), "sets")
 
-    posts = sets.select("node", F.explode("posts").alias("post"))
+    posts = sets.select("node", F.explode("signature.posts").alias("post"))
     shared = stored(posts.groupBy("post").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "shared")
     # A pair with enough matches shares one of each member's rarest posts, so
     # all but the most frequent MATCHES - 1 are looked up.
