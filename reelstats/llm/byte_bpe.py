@@ -32,7 +32,7 @@ _STRETCH = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 # Texts are handled in groups of about this many characters.
 _GROUP = 2_000_000
 # Encoded stretches and words that a task remembers.
-_REMEMBERED = 250_000
+_REMEMBERED = 1_000_000
 # In longer words, all pairs that are the best within _REACH tokens on either
 # side are contracted at once: no token has more bytes, so what becomes of one
 # pair cannot touch another.
