@@ -29,6 +29,9 @@ MATCHES = 16
 # Bits that tell whether a set has an odd number of hashes in each of as many
 # bins. Sets differ in at least as many shingles as in bits.
 PARITY_BITS = 1024
+# Members of a bucket that are compared with one another directly; those of
+# larger buckets are first told apart by how they differ from a common set.
+CROWD = 64
 
 _SEEDS = np.random.Generator(np.random.PCG64(7)).integers(1, 2**63, COORDINATES, dtype=np.uint64) | np.uint64(1)
 
@@ -120,21 +123,66 @@ def _both(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
             .join(nodes.select(F.col("node").alias("b"), F.col(column).alias("y")), "b"))
 
 
+def _with_shingles(wanted: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """Full shingle sets (node, shingles) of some rows of the table of sets."""
+    rows = wanted.select("sample.doc_id", "sample.text_key").distinct()
+    texts = docs.join(rows, docs.doc_id.eqNullSafe(rows.doc_id) & (docs.text_key == rows.text_key), "left_semi")
+    shingles = (texts.select("text").mapInArrow(_full_sets(size), "set_id binary, shingles array<bigint>")
+                .dropDuplicates(["set_id"]))
+    return stored(wanted.select("node", "set_id").join(shingles, "set_id").select("node", "shingles"), "shingles")
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs whose signatures match often enough and whose full sets are similar."""
     pairs = stored(_both(pairs, sets, "signature").where(_may_link(percent))
                    .where(_common("x.posts", "y.posts") >= MATCHES).select("a", "b"), "candidates")
     wanted = sets.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node", "left_semi")
-    rows = wanted.select("sample.doc_id", "sample.text_key").distinct()
-    texts = docs.join(rows, docs.doc_id.eqNullSafe(rows.doc_id) & (docs.text_key == rows.text_key), "left_semi")
-    shingles = (texts.select("text").mapInArrow(_full_sets(size), "set_id binary, shingles array<bigint>")
-                .dropDuplicates(["set_id"]))
-    nodes = stored(wanted.select("node", "set_id").join(shingles, "set_id").select("node", "shingles"), "shingles")
+    nodes = _with_shingles(wanted, docs, size)
     common = _common("x", "y").cast("long")
     return (_both(pairs, nodes, "shingles").select("a", "b", common.alias("n"), (F.size("x") + F.size("y")).alias("m"))
             .where(F.lit(100) * F.col("n") >= F.lit(percent) * (F.col("m") - F.col("n"))).select("a", "b"))
 
 
+def _differing_alike(members: DataFrame, sets: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Pairs that may link among sets which have most shingles in common.
+
+    ``members`` has node, root and hub: a set to compare the node with. Two
+    sets link if they differ in at most b times their sizes, b being
+    (100 - percent) / (100 + percent). Call the shingles that are in only one
+    of x and the hub h its edits. x and y differ in the edits that they do not
+    share, so that a link takes at least (edits of x + edits of y - b (|x| + |y|)) / 2
+    shared ones. A set that does not link with the hub has more than
+    b (|y| + |h|) edits. Links with it therefore take over (edits of x + b (|h| - |x|)) / 2
+    shared edits, whatever y is. Likewise, y itself shares at least
+    (edits of y - b (|y| + |h|)) / 2 with any set that it links with. So all
+    but that many of each set's edits are looked up, in one order for all
+    sets. Sets that link with the hub need no comparison with each other.
+    """
+    ends = members.select(F.explode(F.array("node", "hub")).alias("node")).distinct()
+    nodes = _with_shingles(sets.join(ends, "node", "left_semi"), docs, size)
+    both = (members.join(nodes.withColumnRenamed("shingles", "x"), "node")
+            .join(nodes.select(F.col("node").alias("hub"), F.col("shingles").alias("h")), "hub"))
+    # Shingles that the hub lacks are the rarer ones: they come first.
+    both = both.select("node", "root", "hub", F.size("x").alias("n"), F.size("h").alias("m"),
+                       F.concat(F.array_except("x", "h"), F.array_except("h", "x")).alias("edits"))
+    n, m, edits, less, more = F.col("n"), F.col("m"), F.size("edits"), 100 - percent, 100 + percent
+    spare = edits * more - (n + m) * less
+    both = stored(both.select(
+        "node", "root", "hub", (spare <= 0).alias("linked"), "edits",
+        (edits - F.floor((edits * more + (m - n) * less) / (2 * more))).alias("few"),
+        (edits - F.ceil(spare / (2 * more)) + 1).alias("many")), "edits")
+    looked_up = F.slice("edits", F.lit(1), F.when(F.col("linked"), F.col("few")).otherwise(F.col("many")).cast("int"))
+    edits = (both.select("node", "root", "hub", "linked", "few", F.posexplode(looked_up).alias("place", "edit"))
+             .select("node", "root", "hub", "linked", (F.col("place") < F.col("few")).alias("early"), "edit"))
+    met = stored(edits.groupBy("hub", "edit").agg(F.min("root").alias("r"), F.max("root").alias("s"), F.bool_and("linked").alias("all"))
+                 .where("r < s AND NOT all").select("hub", "edit"), "edits")
+    edits = stored(edits.join(met, ["hub", "edit"]), "edits")
+    x, y = edits.where("early").alias("x"), edits.where("NOT linked").alias("y")
+    pairs = (x.join(y, ["hub", "edit"]).where("x.root != y.root AND (x.linked OR (y.early AND x.node < y.node))")
+             .select(*_ordered("x.node", "y.node")))
+    return pairs.unionByName(both.where("linked AND node != hub").select(*_ordered("node", "hub"))).distinct()
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets are at least ``percent`` % similar.
 
@@ -150,7 +198,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     Equal sets count as one. Each bucket of the inverted lists is first
     compared with its most typical member, which joins large groups with as
     many pairs as they have members; after that only members still in
-    different groups are compared with one another.
+    different groups are compared with one another, in large buckets only
+    those that differ from a typical member in similar ways.
     """
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     features = stored(docs.mapInArrow(
@@ -172,17 +221,27 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
                    .select("node", "fame", "p.post"), "posts")
 
     centres = stored(lists.groupBy("post").agg(F.max(F.struct("fame", "node")).alias("c"))
-                     .select("post", F.col("c.node").alias("centre")), "centres")
+                     .select("post", F.col("c.node").alias("centre"), F.col("c.fame").alias("centre_fame")), "centres")
     pairs = lists.join(centres, "post").where("node != centre").select(*_ordered("node", "centre")).distinct()
     links = stored(_confirmed(pairs, sets, docs, shingle_words, percent), "links")
     roots = connected_components(links)
     grouped = lists.join(roots, "node", "left").select(
         "post", "node", F.coalesce("root", "node").alias("root"))
-    mixed = stored(grouped.groupBy("post").agg(F.min("root").alias("r"), F.max("root").alias("s")).where("r < s").select("post"), "mixed")
+    mixed = stored(grouped.groupBy("post").agg(F.min("root").alias("r"), F.max("root").alias("s"), F.count(F.lit(1)).alias("n"))
+                   .where("r < s").select("post", "n"), "mixed")
     if not mixed.isEmpty():
-        apart = stored(grouped.join(mixed, "post", "left_semi"), "apart")
-        x, y = apart.toDF("post", "x", "r"), apart.toDF("post", "y", "s")
+        apart = stored(grouped.join(mixed, "post"), "apart")
+        x, y = (apart.where(F.col("n") <= CROWD).select("post", F.col("node").alias(c), F.col("root").alias(r)) for c, r in ("xr", "ys"))
         rest = x.join(y, "post").where("r < s").select(*_ordered("x", "y")).distinct()
+        crowded = mixed.where(F.col("n") > CROWD)
+        if not crowded.isEmpty():
+            # The centres of a group's buckets mostly share one bucket, whose centre serves them all.
+            hubs = (lists.join(centres, "post").join(crowded.join(centres, "post").select(F.col("centre").alias("node")).distinct(), "node", "left_semi")
+                    .groupBy("node").agg(F.max(F.struct("centre_fame", "centre")).alias("h"))
+                    .select(F.col("node").alias("centre"), F.col("h.centre").alias("hub")))
+            hubs = stored(crowded.join(centres, "post").join(hubs, "centre").select("post", "hub"), "hubs")
+            members = stored(apart.join(hubs, "post").select("node", "root", "hub").distinct(), "members")
+            rest = rest.unionByName(_differing_alike(members, sets, docs, shingle_words, percent)).distinct()
         more = stored(_confirmed(rest, sets, docs, shingle_words, percent), "links")
         if not more.isEmpty():
             roots = connected_components(roots.toDF("a", "b").unionByName(more))

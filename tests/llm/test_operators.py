@@ -62,14 +62,18 @@ def shingles(text: str | None, size: int) -> set:
     return {tuple(words[i:i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
 
 
-def test_near_duplicates_match_brute_force(docs):
-    rows = [(r.doc_id, shingles(r.text, 3)) for r in docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).collect()]
+def linked_roots(rows: list[tuple[int, set]]) -> dict[int, int]:
     root = {i: i for i, _ in rows}
+    links = [(i, j) for i, a in rows for j, b in rows if i < j and a and b and 100 * len(a & b) >= 85 * len(a | b)]
     for _ in rows:
-        for i, a in rows:
-            for j, b in rows:
-                if a and b and 100 * len(a & b) >= 85 * len(a | b):
-                    root[i] = root[j] = min(root[i], root[j])
+        for i, j in links:
+            root[i] = root[j] = min(root[i], root[j])
+    return root
+
+
+def test_near_duplicates_match_brute_force(docs):
+    rows = [(r.doc_id, shingles(r.text, 3)) for r in docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).collect()]
+    root = linked_roots(rows)
     found = near_duplicates.near_duplicates(docs, 3, 85).collect()
     assert len(found) == docs.count()
     assert {r.doc_id: r.component_id for r in found if r.doc_id is not None} == root
@@ -80,6 +84,23 @@ def test_near_duplicates_match_brute_force(docs):
     assert Counter(i for i in ids if i is not None) == Counter(i for i, r in root.items() if i == r)
 
 
+@pytest.mark.parametrize("crowd", [64, 2])
+def test_crowds_of_similar_texts_match_brute_force(spark, monkeypatch, crowd):
+    monkeypatch.setattr(near_duplicates, "CROWD", crowd)
+    rng, base, texts = random.Random(3), prose(20, 150).split(), []
+    for i in range(160):
+        # Every third text varies an earlier one, the others vary the same text, some beyond a link.
+        words = list(texts[rng.randrange(i)] if i and i % 3 == 0 else base)
+        for _ in range(rng.randint(1, 7)):
+            words[rng.randrange(len(words))] = rng.choice("abcdefgh")
+        texts.append(words[:rng.randint(140, 150)])
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    root = linked_roots([(i, shingles(t, 3)) for i, t in rows])
+    assert 10 < len(set(root.values())) < 150
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"), 3, 85).collect()
+    assert {r.doc_id: r.component_id for r in found} == root
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i + 1, i) for i in range(40)] + [(60, 50), (50, 50)], "a bigint, b bigint")
     assert {tuple(r) for r in connected_components(links).collect()} == {(i, 0) for i in range(1, 41)} | {(60, 50)}
