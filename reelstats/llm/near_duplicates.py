@@ -154,31 +154,43 @@ def _differing_alike(members: DataFrame, sets: DataFrame, docs: DataFrame, size:
     shared ones. A set that does not link with the hub has more than
     b (|y| + |h|) edits. Links with it therefore take over (edits of x + b (|h| - |x|)) / 2
     shared edits, whatever y is. Likewise, y itself shares at least
-    (edits of y - b (|y| + |h|)) / 2 with any set that it links with. So all
-    but that many of each set's edits are looked up, in one order for all
-    sets. Sets that link with the hub need no comparison with each other.
+    (edits of y - b (|y| + |h|)) / 2 with any set that it links with, and leaves
+    at most |y| (100 - percent) / percent unshared. So only the first edits are
+    looked up, in one order for all sets. Where two sets first meet, the edits
+    still to come must suffice for a link. Sets that link with the hub need no
+    comparison with each other.
     """
     ends = members.select(F.explode(F.array("node", "hub")).alias("node")).distinct()
     nodes = _with_shingles(sets.join(ends, "node", "left_semi"), docs, size)
     both = (members.join(nodes.withColumnRenamed("shingles", "x"), "node")
             .join(nodes.select(F.col("node").alias("hub"), F.col("shingles").alias("h")), "hub"))
-    # Shingles that the hub lacks are the rarer ones: they come first.
-    both = both.select("node", "root", "hub", F.size("x").alias("n"), F.size("h").alias("m"),
-                       F.concat(F.array_except("x", "h"), F.array_except("h", "x")).alias("edits"))
+    both = stored(both.select("node", "root", "hub", F.size("x").alias("n"), F.size("h").alias("m"),
+                              F.concat(F.array_except("x", "h"), F.array_except("h", "x")).alias("edits")), "edits")
+    # Rare edits come first: shingles that the hub lacks, then those that only the
+    # hub has, and last what most sets have in common against the hub.
+    usual = (both.select("hub", F.explode("edits").alias("edit")).groupBy("hub", "edit").agg(F.count(F.lit(1)).alias("sharing"))
+             .join(both.groupBy("hub").agg(F.count(F.lit(1)).alias("sets")), "hub").where("2 * sharing > sets")
+             .groupBy("hub").agg(F.collect_list("edit").alias("usual")))
+    both = both.join(stored(usual, "edits"), "hub", "left").withColumn("usual", F.coalesce("usual", F.array().cast("array<bigint>")))
+    both = both.withColumn("edits", F.concat(F.array_except("edits", "usual"), F.array_intersect("edits", "usual")))
     n, m, edits, less, more = F.col("n"), F.col("m"), F.size("edits"), 100 - percent, 100 + percent
     spare = edits * more - (n + m) * less
+    unshared = F.floor(n * less / percent) + 1
     both = stored(both.select(
-        "node", "root", "hub", (spare <= 0).alias("linked"), "edits",
-        (edits - F.floor((edits * more + (m - n) * less) / (2 * more))).alias("few"),
-        (edits - F.ceil(spare / (2 * more)) + 1).alias("many")), "edits")
+        "node", "root", "hub", "n", (spare <= 0).alias("linked"), "edits",
+        F.least(unshared, edits - F.floor((edits * more + (m - n) * less) / (2 * more))).alias("few"),
+        F.least(unshared, edits - F.ceil(spare / (2 * more)) + 1).alias("many")), "edits")
     looked_up = F.slice("edits", F.lit(1), F.when(F.col("linked"), F.col("few")).otherwise(F.col("many")).cast("int"))
-    edits = (both.select("node", "root", "hub", "linked", "few", F.posexplode(looked_up).alias("place", "edit"))
-             .select("node", "root", "hub", "linked", (F.col("place") < F.col("few")).alias("early"), "edit"))
+    edits = (both.select("node", "root", "hub", "linked", "few", (edits * more - n * less).alias("need"), edits.alias("edits"),
+                         F.posexplode(looked_up).alias("place", "edit"))
+             .select("node", "root", "hub", "linked", "need", (F.col("place") < F.col("few")).alias("early"),
+                     (F.col("edits") - F.col("place")).alias("left"), "edit"))
     met = stored(edits.groupBy("hub", "edit").agg(F.min("root").alias("r"), F.max("root").alias("s"), F.bool_and("linked").alias("all"))
                  .where("r < s AND NOT all").select("hub", "edit"), "edits")
     edits = stored(edits.join(met, ["hub", "edit"]), "edits")
     x, y = edits.where("early").alias("x"), edits.where("NOT linked").alias("y")
-    pairs = (x.join(y, ["hub", "edit"]).where("x.root != y.root AND (x.linked OR (y.early AND x.node < y.node))")
+    enough = F.col("x.need") + F.col("y.need") <= 2 * more * F.least("x.left", "y.left")
+    pairs = (x.join(y, ["hub", "edit"]).where("x.root != y.root AND (x.linked OR (y.early AND x.node < y.node))").where(enough)
              .select(*_ordered("x.node", "y.node")))
     return pairs.unionByName(both.where("linked AND node != hub").select(*_ordered("node", "hub"))).distinct()
 
