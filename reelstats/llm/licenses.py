@@ -1,105 +1,198 @@
 """License notices found by conditional compression.
 
 A block of text compresses much better when a compressor may refer to the
-notice it was taken from. Each candidate block is compressed alone and with each
-known notice as a dictionary; the notice that saves most is confirmed by the
-words in which the block and the notice differ.
+notice it was taken from. A block holds the neighbouring lines over which the
+words of a known notice run, whatever line breaks, comment marks and blank lines
+stand between them. Where several notices fit a block, the one that saves most
+of its compressed size names the license.
 """
 
 from __future__ import annotations
 
-import difflib
 import re
+from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
+from typing import NamedTuple
 
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Wordings in common use, by SPDX identifier.
+_MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation
+files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge,
+publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so,
+subject to the following conditions: The above copyright notice and this permission notice <4> shall be included in all copies or
+substantial portions of the Software. The Software is provided "as is", without warranty of any kind, express or implied, including but
+not limited to the warranties of merchantability, fitness for a particular purpose and noninfringement. In no event shall <20> be liable
+for any claim, damages or other liability, whether in an action of contract, tort or otherwise, arising from, out of or in connection with
+the Software or the use or other dealings in the Software."""
+_APACHE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License."""
+_BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following
+conditions are met: <1> Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+disclaimer. <1> Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution. <1> Neither the name of <12> nor the names of <8>
+contributors may be used to endorse or promote products derived from this software without specific prior written permission."""
+_GPL = """This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License """
+_FSF = "as published by the Free Software Foundation"
+
+
+def _gpl(version: int) -> dict[str, list[str]]:
+    short = f"This work is licensed under the GNU General Public License, version {version}"
+    return {
+        f"GPL-{version}.0-only": [
+            f"{short}.", f"{short} only.", f"{_GPL}{_FSF}, version {version}.", f"{_GPL}{_FSF}; version {version} of the License.",
+            f"{_GPL}version {version} {_FSF}."],
+        f"GPL-{version}.0-or-later": [
+            f"{short} or later.", f"{short} or any later version.", f"{short} or (at your option) any later version.", f"{short}+.",
+            f"{_GPL}{_FSF}; either version {version} of the License, or (at your option) any later version."],
+    }
+
+
+# Wordings in common use, by SPDX identifier; <n> stands for up to n words.
 NOTICES = {
     "MIT": ["Released under the MIT License.", "Licensed under the MIT License.",
-            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files."],
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
-    "GPL-3.0-only": ["This work is licensed under the GNU General Public License, version 3."],
-    "GPL-2.0-only": ["This work is licensed under the GNU General Public License, version 2."],
-    "BSD-3-Clause": ["Licensed under the BSD 3-Clause License."],
+            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files.", _MIT],
+    "Apache-2.0": ["Licensed under the Apache License, Version 2.0.", _APACHE],
+    **_gpl(3),
+    **_gpl(2),
+    "BSD-3-Clause": ["Licensed under the BSD 3-Clause License.", _BSD],
     "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
+    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.",
+                     "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
+    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.",
+                     "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
 }
 
-_HINTS = ("licens", "licenc", "copyright", "permission is hereby")
-_WORDS = re.compile(r"\w+(?:[-.]\w+)*")
+_HINTS = re.compile("licens|licenc|copyright|permission is hereby")
+_WORDS = re.compile(r"[^\W_]+(?:\.[^\W_]+)*\+?")
 # Words that a block may lack or have besides those of the notice: no names,
-# versions or conditions.
-_FREE = frozenset("a an and are by for in is it of or released licensed license the this to under work file code text software project".split())
+# numbers or conditions. The last ones begin comment lines.
+_FREE = frozenset("a an and are for in is it of or released licensed license licence the this to under work file code text software project "
+                  "program library version v dnl rem".split())
+# What ends the words that may belong to a notice: a sentence or a paragraph.
+_END = re.compile(r"[.!?](?=\s|$)|\n[^\w\n]*\n")
+# Words after a notice that change its terms, in its sentence or opening the next one.
+_ADDED = re.compile(r"\b(?:or|and|any)\W+(?:later|newer|higher|above|greater)\b|\bexceptions?\b|\bexcluding\b|\bprovided\W+that\b"
+                    r"|\bexcept\b(?!\W+(?:in\W+compliance|(?:where|as|when)\W+otherwise))|\bfollowing\W+conditions\b"
+                    r"|\badditional\W+(?:terms|conditions|restrictions|permissions?)\b|^\W*(?:and|or)\W+(?:v|version\W+)?\d")
+_ADDED_NEXT = re.compile(r"[\W_]*(?:except(?!\W+(?:where|as|when)\W+otherwise)|as\W+an?\W+(?:special\W+|additional\W+)?exception|with\W+the\W+(?:following\W+)?exception)\b")
+# Characters around a hint in which its notice is looked for, and the length
+# from which a line is cut to the part around its notice.
+_AROUND = 1000
 _BLOCK = 1000
 
 
-def _size(data: bytes, dictionary: zstandard.ZstdCompressionDict | None = None) -> int:
-    return len(zstandard.ZstdCompressor(level=3, dict_data=dictionary, write_content_size=False).compress(data))
+class _Notice(NamedTuple):
+    license: str
+    pattern: re.Pattern
+    words: Counter
+    before: int  # free words that open the notice
+    after: int  # free words that end it
+    dictionary: zstandard.ZstdCompressionDict
+
+
+def _plain(word: str) -> str:
+    """One form for v2, 2 and 2.0."""
+    return re.sub(r"^v(?=\d)|(?<=\d)\.0(?=\+?$)", "", word)
 
 
 @lru_cache(maxsize=1)
-def _dictionaries() -> list[tuple[str, str, zstandard.ZstdCompressionDict]]:
-    return [(name, text, zstandard.ZstdCompressionDict(text.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
-            for name, texts in NOTICES.items() for text in texts]
-
-
-def _differences(block: str, notice: str) -> tuple[int, list[str]]:
-    """Words in common, and the words that matter in which they differ."""
-    a, b = _WORDS.findall(notice.lower()), _WORDS.findall(block.lower())
-    common, differ = 0, []
-    matches = difflib.SequenceMatcher(None, a, b, autojunk=False).get_opcodes()
-    for n, (kind, i, j, k, m) in enumerate(matches):
-        if kind == "equal":
-            common += j - i
-        elif kind == "insert" and n in (0, len(matches) - 1):
-            continue  # what stands around the notice
-        else:
-            differ += a[i:j] + b[k:m]
-    return common, [w for w in differ if w not in _FREE]
+def _notices() -> list[_Notice]:
+    notices = []
+    for name, texts in NOTICES.items():
+        for text in texts:
+            parts = [p if p.startswith("<") else _plain(p) for p in re.findall(rf"<\d+>|{_WORDS.pattern}", text.lower())]
+            free = [p in _FREE for p in parts]
+            pattern = "".join(rf"(?:\S+ ){{0,{p[1:-1]}}}?" if p.startswith("<") else re.escape(p) + " "
+                              for p, f in zip(parts, free, strict=True) if not f)
+            data = re.sub(r"<\d+> ", "", text.lower()).encode()
+            notices.append(_Notice(name, re.compile(rf"(?<!\S){pattern}"), Counter(parts), free.index(False), free[::-1].index(False),
+                                   zstandard.ZstdCompressionDict(data, dict_type=zstandard.DICT_TYPE_RAWCONTENT)))
+    return notices
+
+
+def _size(data: bytes, dictionary: zstandard.ZstdCompressionDict | None = None) -> int:
+    return len(zstandard.ZstdCompressor(level=3, dict_data=dictionary, write_content_size=False).compress(data))
 
 
 @lru_cache(maxsize=100_000)
-def identify(block: str) -> tuple[str, float] | None:
-    """License of a block and the share of its size that the notice saves."""
-    data = block.lower().encode()
+def _saved(block: str, notice: int) -> float:
+    """Share of the compressed size of a block that a notice saves."""
+    data = block.lower().encode(errors="replace")
     alone = _size(data)
-    ranked = sorted(((alone - _size(data, d)) / alone, name, text) for name, text, d in _dictionaries())[::-1]
-    for saved, name, text in ranked:
-        common, differ = _differences(block, text)
-        if common >= 3 and not differ:
-            return name, saved
-    return None
-
-
-def _blocks(text: str) -> Iterator[tuple[int, str]]:
-    """Lines with a hint of a license; long ones in overlapping parts around it."""
-    for number, line in enumerate(text.split("\n"), 1):
-        low = line.lower()
-        if any(h in low for h in _HINTS):
-            if len(line) <= _BLOCK:
-                yield number, line
-            else:
-                end = -1
-                for hint in re.finditer("|".join(_HINTS), low):
-                    if hint.start() >= end:
-                        end = hint.start() + _BLOCK // 2
-                        yield number, line[max(0, hint.start() - _BLOCK // 2):end + _BLOCK // 2]
+    return (alone - _size(data, _notices()[notice].dictionary)) / alone
+
+
+def _changed(low: str, end: int) -> bool:
+    """Whether what follows a notice adds a condition or a choice to it."""
+    rest = low[end:end + _AROUND]
+    stop = _END.search(rest)
+    return bool(_ADDED.search(rest[:stop.start()] if stop else rest) or stop and _ADDED_NEXT.match(rest, stop.end()))
+
+
+def _matches(low: str, start: int, end: int) -> Iterator[tuple[int, int, int]]:
+    """(start, end, notice) wherever the words of a notice stand in a part of a text."""
+    words = [(_plain(m.group()), m.start(), m.end()) for m in _WORDS.finditer(low, start, end)]
+    matter = [i for i, w in enumerate(words) if w[0] not in _FREE]
+    line = "".join(words[i][0] + " " for i in matter)
+    begins = [0, *accumulate(len(words[i][0]) + 1 for i in matter)]
+    for number, notice in enumerate(_notices()):
+        for m in notice.pattern.finditer(line):
+            first, last = matter[bisect_right(begins, m.start()) - 1], matter[bisect_right(begins, m.end() - 1) - 1]
+            a, b = first, last
+            while a > max(0, first - notice.before) and words[a - 1][0] in _FREE and not _END.search(low, words[a - 1][2], words[a][1] + 1):
+                a -= 1
+            while b < min(len(words) - 1, last + notice.after) and words[b + 1][0] in _FREE and not _END.search(low, words[b][2], words[b + 1][1] + 1):
+                b += 1
+            common = (Counter(w[0] for w in words[a:b + 1]) & notice.words).total()
+            if common >= 3 and not _changed(low, words[b][2]):
+                while words[a][0] not in notice.words:
+                    a += 1
+                yield words[a][1], words[b][2], number
+
+
+def _lines(text: str, start: int, end: int) -> str:
+    """The whole lines from start to end; of long ones the part around it."""
+    a, b = text.rfind("\n", 0, start) + 1, text.find("\n", end)
+    b = len(text) if b < 0 else b
+    return text[a:b] if b - a <= _BLOCK else text[max(a, start - _BLOCK // 2):min(b, end + _BLOCK // 2)]
+
+
+def find_notices(text: str) -> list[tuple[int, str, float, str]]:
+    """(line number, license, share saved, block) of each notice in a text."""
+    low = text.lower()
+    if len(low) != len(text):  # a few capitals have longer small forms
+        low = "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
+    parts: list[list[int]] = []
+    for hint in _HINTS.finditer(low):
+        if parts and hint.start() - _AROUND <= parts[-1][1]:
+            parts[-1][1] = hint.end() + _AROUND
+        else:
+            parts.append([max(0, hint.start() - _AROUND), hint.end() + _AROUND])
+    blocks: list[tuple[int, int, list[int]]] = []
+    for start, end, notice in sorted({m for part in parts for m in _matches(low, *part)}):
+        if blocks and start < blocks[-1][1]:
+            blocks[-1] = (blocks[-1][0], max(end, blocks[-1][1]), [*blocks[-1][2], notice])
+        else:
+            blocks.append((start, end, [notice]))
+    found, number, at = {}, 1, 0
+    for start, end, fitting in blocks:
+        number, at = number + text.count("\n", at, start), start
+        block = _lines(text, start, end)
+        saved, best = max((_saved(block, n), n) for n in fitting)
+        found.setdefault((number, _notices()[best].license, block), saved)
+    return [(number, name, saved, block) for (number, name, block), saved in found.items()]
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = []
         for i, value in enumerate(batch.column("text")):
-            text = value.as_py() or ""
-            low = text.lower()
-            if any(h in low for h in _HINTS):
-                found += [(i, number, *license, block) for number, block in _blocks(text) if (license := identify(block))]
+            found += [(i, *notice) for notice in find_notices(value.as_py() or "")]
         columns = list(zip(*found, strict=True)) or [[]] * 5
         yield pa.RecordBatch.from_arrays(
             [batch.column("row").take(pa.array(columns[0], pa.int64())), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.string()),
@@ -110,9 +203,9 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     """Find license notices in every whole ``text``.
 
     Returns one row per notice: ``row`` (the columns of the text's row but the
-    text, as a struct), ``line_no`` (from 1), ``license`` (SPDX identifier),
-    ``saved`` (share of the compressed size that the notice saves) and
-    ``block``. Null and empty texts have none; repeated rows repeat theirs.
+    text, as a struct), ``line_no`` (of its first line, from 1), ``license``
+    (SPDX identifier), ``saved`` (share of the compressed size that the notice
+    saves) and ``block`` (its lines). Null and empty texts have none; repeated rows repeat theirs.
     """
     rows = docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("row"), "text")
     schema = (rows.select("row").schema.add("line_no", "long").add("license", "string").add("saved", "double").add("block", "string"))

@@ -6,6 +6,7 @@ All texts, ids and conversations here are made up for the tests.
 import hashlib
 import os
 import random
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -174,6 +175,35 @@ def test_licenses_are_told_apart(spark):
     assert {r.row.doc_id: r.license for r in rows} == {0: "MIT", 1: "GPL-2.0-only", 2: "GPL-3.0-only", 3: "CC-BY-NC-4.0"}
 
 
+def test_whole_notices_and_added_conditions():
+    # Usual notices, in made-up files.
+    gpl = """ * This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation; either version 2 of the License, or
+ * (at your option) any later version."""
+    mit = "\n".join("# " + line for line in textwrap.wrap(licenses.NOTICES["MIT"][-1].replace("<4> ", "").replace("<20>", "the authors"), 70))
+    bsd = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice,
+   this list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+
+3. Neither the name of the copyright holder nor the names of its contributors
+   may be used to endorse or promote products derived from this software
+   without specific prior written permission."""
+    short = "This work is licensed under the GNU General Public License, version 2"
+    wanted = {
+        f"# Copyright 2020 A. Writer\n#\n{mit}\n\nimport os": [(3, "MIT")], f"/*\n{gpl}\n */": [(2, "GPL-2.0-or-later")],
+        f"{bsd}\n\nThis software is provided": [(1, "BSD-3-Clause")], f"{short} or any later version.": [(1, "GPL-2.0-or-later")],
+        f"{short}, with a linking exception.": [], mit.replace("The Software is", "The Software shall be used for good. The Software is"): [],
+        gpl.replace("General", "Lesser General"): [], "Licensed under\nthe MIT License.\nLicensed under CC BY 4.0.": [(1, "MIT"), (3, "CC-BY-4.0")]}
+    assert {t: [n[:2] for n in licenses.find_notices(t)] for t in wanted} == wanted
+
+
 def test_conversations_are_folded_and_read_back(spark):
     tricky = "\\### assistant\n</turn>\n####\\n \\h"
     events = [(1, 0, 0, "user", "delta", "hel"), (1, 1, 0, "user", "edit", tricky), (1, 2, 1, "assistant", "delta", "draft"),
