@@ -20,8 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Common words of English, German, French and Spanish, by what they do in a clause.
-THREATS = frozenset("kill hurt destroy töten schlagen tuer frapper matar golpear".split())
-TARGETS = frozenset("you your he she they du dich dein ihr sie tu toi vous ton usted tú ustedes".split())
+# Threats are terms: words, and stems with a star where no harmless word shares them.
+THREATS = frozenset("""kill kill* hurt hurt* destroy destroys destroyed destroying murde* slaug* stab stabs stabbed stabbing
+                    töte töte* schlage schlagen schlägt erschlage erschlagen ermor* umbri* zerstöre zerstören zerstört
+                    tue tues tuer tuez tuer* frapp* assas* égorg*
+                    mato mata matan maté matar matar* golpe* asesi*""".split())
+# Targets that are always objects, so that they may stand before the threat.
+OBJECTS = frozenset("dich euch ihn te".split())
+TARGETS = OBJECTS | frozenset("you your he him she her they them du dein ihr sie tu toi vous ton usted tú ustedes".split())
 NEGATIONS = frozenset("not never no isn aren nicht kein keine nie ne pas jamais nunca".split())
 REPORTS = frozenset("said says wrote called quoted sagte schrieb nannte dit écrit dijo escribió llamó".split())
 
@@ -45,22 +51,28 @@ def _terms(word: str) -> Iterator[str]:
 def _read_clause(words: list[str], insults: frozenset[str]) -> set[str]:
     """Run the composed transducers over a clause; return the patterns it ends in."""
     found, aimed, negated, reported = set(), False, 0, False
-    for word in words:
+    # A threat needs someone to suffer it: a target after it, or an object before it.
+    object_before = threat = threatened = False
+    for before, word in zip(["", *words], words):
         if word in NEGATIONS:
             negated = 3
         elif word in REPORTS:
             reported = True
         elif word in TARGETS:
             aimed = True
+            threatened |= threat
+            object_before |= word in OBJECTS
         elif any(t in insults for t in _terms(word)):
             found.add("reported" if reported else "negated" if negated else "attack")
-        elif word in THREATS and aimed is False:
-            found.add("threat?")
+        elif not THREATS.isdisjoint(_terms(word)):
+            threat = True
+            # French "vous" is an object before any form but its own.
+            threatened |= object_before or before == "vous" and not word.endswith("ez")
         negated = max(0, negated - (word not in NEGATIONS))
     if aimed and "attack" in found:
         found = found - {"attack"} | {"aimed"}
-    if "threat?" in found:
-        found = found - {"threat?"} | ({"threat"} if aimed and not reported else set())
+    if threatened and not reported:
+        found.add("threat")
     return found
 
 
@@ -68,7 +80,7 @@ def _patterns(text: str | None, insults: frozenset[str]) -> Counter:
     """How many clauses of a text match each pattern."""
     text = (text or "").lower()
     seen = set(_WORDS.findall(text))
-    if seen.isdisjoint(THREATS) and not any(t in insults for w in seen for t in _terms(w)):
+    if not any(t in insults or t in THREATS for w in seen for t in _terms(w)):
         return Counter()
     return Counter(p for clause in _CLAUSES.split(text) for p in _read_clause(_WORDS.findall(clause), insults))
 

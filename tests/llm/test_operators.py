@@ -241,6 +241,15 @@ def test_toxicity_of_held_out_texts(spark, data_root):
     assert np.mean([(r.score >= 0.7) == (r.toxic == 1) for r in rows]) > 0.98
 
 
+@pytest.mark.parametrize("text, threat", [
+    # Made-up threats and harmless clauses.
+    ("They will kill you", True), ("you wait, I will kill you", True), ("I am killing you", True), ("she murdered them", True),
+    ("I will hurt you", True), ("ich werde dich töten", True), ("je vais vous tuer", True), ("te voy a matar", True),
+    ("you kill time", False), ("vous tuez le temps", False), ("they said he will kill you", False), ("your skills help you", False)])
+def test_threats_have_a_target_that_suffers_them(text, threat):
+    assert toxicity._patterns(text, frozenset()) == ({"threat": 1} if threat else {})
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert repeated_passages.remove_repeated_passages(none).count() == 0
