@@ -136,24 +136,33 @@ def hourly_ratings(spark: SparkSession, ratings: StreamSource, store_root: str,
     Spark closes an hour in the micro-batch after the one that moved the
     watermark past it; rows for an hour that arrive after it was emitted are
     discarded, while rows within the bound are always counted. Rows stamped
-    after the processing time are dropped first, so a corrupt far-future
-    stamp (milliseconds read as seconds) cannot close every open hour.
-    Published hours are appended, one part per micro-batch.
+    before 1970, after the processing time or not at all are set apart first,
+    so a corrupt far-future stamp (milliseconds read as seconds) cannot close
+    every open hour; they are stored as ``impossible_rating_times``.
+    Both tables are appended to, one part per micro-batch.
     """
     store = TableStore(spark, store_root)
-    rows = (ratings.read(spark, S.RATINGS).withColumn("rated_at", F.timestamp_seconds("epoch_s"))
-            .filter(F.col("rated_at") <= F.current_timestamp()))
+    arrived = ratings.read(spark, S.RATINGS)
+    possible = F.coalesce(F.col("epoch_s").between(0, F.unix_seconds(F.current_timestamp())), F.lit(False))
+    rows = arrived.filter(possible).withColumn("rated_at", F.timestamp_seconds("epoch_s"))
     hours = (rows.withWatermark("rated_at", lateness)
              .groupBy(F.window("rated_at", "1 hour").alias("w"))
-             .agg(F.count(F.lit(1)).alias("ratings"), F.avg("rating").alias("avg_rating")))
+             .agg(F.count(F.lit(1)).alias("ratings"), F.avg("rating").alias("avg_rating"))
+             .select(F.struct(F.col("w.start").alias("hour_start"), F.col("w.end").alias("hour_end"),
+                              "ratings", "avg_rating").alias("hour")))
+    # One query for both, so that they agree on the time of reading.
+    both = hours.unionByName(arrived.filter(~possible).select(F.struct(*S.RATINGS.fieldNames()).alias("row")),
+                             allowMissingColumns=True)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        if not _published(store, "hourly_ratings", batch_id):
-            out = batch.select(F.col("w.start").alias("hour_start"), F.col("w.end").alias("hour_end"),
-                               "ratings", "avg_rating")
-            store.append("hourly_ratings", out, HOURLY, run_id=f"batch-{batch_id}")
-
-    _run(hours.writeStream.outputMode("append").foreachBatch(publish), checkpoint)
+        batch.persist()
+        for name, column, schema in (("impossible_rating_times", "row", S.RATINGS), ("hourly_ratings", "hour", HOURLY)):
+            if not _published(store, name, batch_id):
+                out = batch.filter(F.col(column).isNotNull()).select(f"{column}.*")
+                store.append(name, out, schema, run_id=f"batch-{batch_id}")
+        batch.unpersist()
+
+    _run(both.writeStream.outputMode("append").foreachBatch(publish), checkpoint)
     return store.read_all("hourly_ratings", HOURLY)
 
 

@@ -116,3 +116,17 @@ def test_hourly_watermark_discards_rows_after_their_hour_closed(spark, tmp_path)
     got = sorted((r.hour_start.hour, r.ratings) for r in out.collect())
     # Hour 0 is emitted once, without the late row; hour 9 is still open.
     assert got == [(0, 2), (4, 1), (5, 1)]
+
+
+def test_impossible_times_are_stored_apart_from_the_hours(spark, tmp_path):
+    # Made-up events: milliseconds, a time before 1970 and none at all.
+    t0 = 978307200
+    odd = [(3, 1, 5, t0 * 1000), (4, 1, 5, -60), (5, 1, 5, None)]
+    for i, rows in enumerate([[(1, 1, 4, t0 + 60), *odd], [(2, 1, 2, t0 + 9 * 3600)]]):
+        spark.createDataFrame(rows, "user_id long, movie_id long, rating int, epoch_s long") \
+            .coalesce(1).write.parquet(str(tmp_path / "landing" / f"b{i}"))
+    src = StreamSource(str(tmp_path / "landing") + "/*", max_files=1)
+    out = jobs.hourly_ratings(spark, src, str(tmp_path / "s"), str(tmp_path / "ck"))
+    assert [(r.hour_start.hour, r.ratings) for r in out.collect()] == [(0, 1)]
+    apart = jobs.TableStore(spark, str(tmp_path / "s")).read_all("impossible_rating_times", jobs.S.RATINGS)
+    assert sorted(r.user_id for r in apart.collect()) == [3, 4, 5]
