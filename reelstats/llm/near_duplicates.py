@@ -4,13 +4,14 @@ Every document is the set of its word shingles. Its signature holds, for each
 of ``COORDINATES`` hash functions, the smallest hash of the set; two sets agree
 in a coordinate with a probability equal to their Jaccard similarity. Documents
 are posted under each (coordinate, value) pair, collisions are counted, pairs
-with at least ``MATCHES`` of them are compared on their full shingle sets, unless
+with enough of them (see required_matches) are compared on their full shingle sets, unless
 a few parity bits already show that these differ too much, and confirmed links
 are followed to groups.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,8 +25,10 @@ from reelstats.llm.storage import stored
 from reelstats.llm.words import hash_words, shingle_hashes, text_blocks
 
 COORDINATES = 32
-# A pair at 85% similarity has fewer matches about once in a million.
-MATCHES = 16
+# Matches that are asked of a pair at most, and the share of pairs at the wanted
+# similarity that may have fewer.
+MOST_MATCHES = 16
+MISSED = 5e-5
 # Bits that tell whether a set has an odd number of hashes in each of as many
 # bins. Sets differ in at least as many shingles as in bits.
 PARITY_BITS = 1024
@@ -36,6 +39,18 @@ CROWD = 64
 _SEEDS = np.random.Generator(np.random.PCG64(7)).integers(1, 2**63, COORDINATES, dtype=np.uint64) | np.uint64(1)
 
 
+def required_matches(percent: int) -> int:
+    """Matching coordinates that all but ``MISSED`` of the pairs at ``percent`` % similarity have."""
+    p, fewer = percent / 100, 0.0
+    for matches in range(MOST_MATCHES + 1):
+        fewer += math.comb(COORDINATES, matches) * p**matches * (1 - p)**(COORDINATES - matches)
+        if fewer > MISSED:
+            break
+    if matches == 0:
+        raise ValueError(f"{percent}% is too low a similarity to be found by {COORDINATES} coordinates")
+    return min(matches, MOST_MATCHES)
+
+
 def _signatures(shingles: np.ndarray, begins: np.ndarray) -> np.ndarray:
     """(coordinate, smallest hash) of each set, packed into one integer each."""
     out = np.empty((len(begins), COORDINATES), np.int64)
@@ -135,7 +150,7 @@ def _with_shingles(wanted: DataFrame, docs: DataFrame, size: int) -> DataFrame:
 def _confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs whose signatures match often enough and whose full sets are similar."""
     pairs = stored(_both(pairs, sets, "signature").where(_may_link(percent))
-                   .where(_common("x.posts", "y.posts") >= MATCHES).select("a", "b"), "candidates")
+                   .where(_common("x.posts", "y.posts") >= required_matches(percent)).select("a", "b"), "candidates")
     wanted = sets.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node", "left_semi")
     nodes = _with_shingles(wanted, docs, size)
     common = _common("x", "y").cast("long")
@@ -213,6 +228,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     different groups are compared with one another, in large buckets only
     those that differ from a typical member in similar ways.
     """
+    matches = required_matches(percent)
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     features = stored(docs.mapInArrow(
         _features(shingle_words),
@@ -225,11 +241,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     posts = sets.select("node", F.explode("signature.posts").alias("post"))
     shared = stored(posts.groupBy("post").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "shared")
     # A pair with enough matches shares one of each member's rarest posts, so
-    # all but the most frequent MATCHES - 1 are looked up.
+    # all but the most frequent matches - 1 are looked up.
     lists = stored(posts.join(shared, "post").groupBy("node")
                    .agg(F.sort_array(F.collect_list(F.struct("n", "post"))).alias("posts"), F.sum("n").alias("fame"))
-                   .where(F.size("posts") >= MATCHES)
-                   .select("node", "fame", F.explode(F.slice("posts", F.lit(1), F.size("posts") - MATCHES + 1)).alias("p"))
+                   .where(F.size("posts") >= matches)
+                   .select("node", "fame", F.explode(F.slice("posts", F.lit(1), F.size("posts") - matches + 1)).alias("p"))
                    .select("node", "fame", "p.post"), "posts")
 
     centres = stored(lists.groupBy("post").agg(F.max(F.struct("fame", "node")).alias("c"))

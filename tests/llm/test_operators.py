@@ -102,6 +102,16 @@ def test_crowds_of_similar_texts_match_brute_force(spark, monkeypatch, crowd):
     assert {r.doc_id: r.component_id for r in found} == root
 
 
+def test_less_similar_pairs_are_found_too(spark):
+    # Pairs that share 75 of 125 words, 60%.
+    rows = [(2 * i + j, " ".join(f"{i}.{k}" for k in range(25 * j, 25 * j + 100))) for i in range(300) for j in (0, 1)]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"), 1, 60).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i in range(600)}
+    assert [near_duplicates.required_matches(p) for p in (85, 80, 60)] == [16, 16, 8]
+    with pytest.raises(ValueError, match="too low"):
+        near_duplicates.required_matches(10)
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i + 1, i) for i in range(40)] + [(60, 50), (50, 50)], "a bigint, b bigint")
     assert {tuple(r) for r in connected_components(links).collect()} == {(i, 0) for i in range(1, 41)} | {(60, 50)}
