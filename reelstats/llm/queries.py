@@ -6,13 +6,14 @@ Each takes ``(spark, folder)`` and reads ``documents``, ``labels`` or
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.llm import (byte_bpe, licenses, mixing, near_duplicates, near_vectors, quality_rules, repeated_passages,
-                           token_counts, toxicity)
+from reelstats.llm import (byte_bpe, centroids, licenses, mixing, near_duplicates, near_vectors, packing, quality_rules,
+                           repeated_passages, token_counts, toxicity, vector_codes)
 from reelstats.llm.storage import stored
 from reelstats.sources.tables import table_path
 
@@ -86,3 +87,33 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     grammar = toxicity.learn_grammar(docs, labels.where(~held_out))
     scored = toxicity.score_toxicity(docs, *grammar).select("row.doc_id", "score")
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def packed_sequences(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in sequences of 1,024 tokens."""
+    packed = packing.pack_documents(read(spark, folder, "documents"), tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def vector_codes_by_part(spark: SparkSession, folder: str) -> DataFrame:
+    """Four codes for each embedding, and what they lose."""
+    coded, books = vector_codes.compress_vectors(read(spark, folder, "embeddings"))
+    coded = stored(coded.select("row.vec_id", "row.label", "codes", "error"), "vector_codes")
+    errors = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    code = F.array_join(F.transform("codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")), "")
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return coded.join(errors, coded.label.eqNullSafe(errors.of)).select(
+        "vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest of 40 centroids to each embedding."""
+    grouped, centres = centroids.cluster_vectors(read(spark, folder, "embeddings"))
+    grouped = stored(grouped.select("row.vec_id", "cluster", "distance"), "vector_clusters")
+    # One row for each of the 40 centroids at most.
+    sums = {r.cluster: r.n for r in grouped.groupBy("cluster").agg(F.sum("distance").alias("n")).collect()}
+    digests = [hashlib.sha256(",".join(map(str, c.tolist())).encode()).hexdigest() for c in centres]
+    about = spark.createDataFrame([(c, n, sum(sums.values()), digests[c]) for c, n in sums.items()],
+                                  "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return grouped.join(F.broadcast(about), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
