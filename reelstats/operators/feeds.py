@@ -50,6 +50,13 @@ def with_validity(feed_lines: DataFrame) -> DataFrame:
     return rows.withColumn("valid", line_valid(F.col("feed"), F.col("_fields")))
 
 
+def valid_rows(checked: DataFrame, feed: str) -> DataFrame:
+    """The typed rows of one feed from lines that went through ``with_validity``."""
+    rule = FEED_RULES[feed]
+    return checked.filter((F.col("feed") == feed) & F.col("valid")).select(
+        "drop_id", "line_no", "received_at", *rule.columns(F.col("_fields")))
+
+
 def quarantine_bad_lines(feed_lines: DataFrame) -> DataFrame:
     """drop_id, line_no, feed, received_at, line (as delivered) of every
     line that fails its feed's rule, blank lines included.

@@ -11,6 +11,8 @@ users before the shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -94,3 +96,12 @@ def stats_of(stats: DataFrame, dimension: str) -> DataFrame:
     """The rows of one dimension of ``segment_movie_stats``, without the
     dimension column."""
     return stats.filter(F.col("dimension") == dimension).drop("dimension")
+
+
+def add_up(parts: list[tuple[DataFrame, int]], keys: list[str]) -> DataFrame:
+    """Statistics of several sets of ratings together; a part with sign -1 is
+    taken off. Groups that no rating is left in drop out."""
+    measures = [c for c in parts[0][0].columns if c not in keys]
+    signed = [part.select(*keys, *[(F.col(c) * sign).alias(c) for c in measures]) for part, sign in parts]
+    return (reduce(DataFrame.unionByName, signed).groupBy(*keys)
+            .agg(*[F.sum(c).cast("bigint").alias(c) for c in measures]).filter(F.col("views") > 0))

@@ -20,6 +20,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ from reelstats.operators import catalog, distributions as dist, leaderboards as
 from reelstats.operators.stats import movie_stats, segment_movie_stats, stats_of
 from reelstats.session import shared_dir
 from reelstats.sources import schemas as S
+from reelstats.sources.delimited import TextInputs
 from reelstats.sources.store import TableStore
 from reelstats.sources.tables import Inputs, load_inputs, table_path
 
@@ -138,7 +140,13 @@ def refresh(spark: SparkSession, inputs: Inputs, store_root: str, run_id: str =
         "_movie_stats": lambda: movie_stats(inputs.ratings),
         **{name: (lambda n=name: base.cleaned[n]) for name in BASE_TABLES},
     })
-    per_movie, stats = first["_movie_stats"], first["_segment_movie_stats"]
+    _store_reports(run, movies, first["_movie_stats"], first["_segment_movie_stats"], n)
+    rows = [(name, run.counts[name]) for name in STORED_TABLES]
+    return spark.createDataFrame(rows, S.TABLE_COUNT)
+
+
+def _store_reports(run: _Run, movies: DataFrame, per_movie: DataFrame, stats: DataFrame, n: int) -> None:
+    """Store the 18 reports, computed from the catalogue and the shared statistics."""
     gender, age = stats_of(stats, "gender"), stats_of(stats, "age_band")
 
     # The three distributions come from one genre join over the stored
@@ -172,8 +180,18 @@ def refresh(spark: SparkSession, inputs: Inputs, store_root: str, run_id: str =
            for report, (_, segment) in dist.DISTRIBUTIONS.items()},
     })
 
-    rows = [(name, run.counts[name]) for name in STORED_TABLES]
-    return spark.createDataFrame(rows, S.TABLE_COUNT)
+
+def stored_totals(store: TableStore) -> DataFrame:
+    """table_name, row_count and views_total (the sum of a table's views, null
+    without such a column) of the base tables and reports in a store."""
+    counts = store.stored_tables()
+    totals = []
+    for name in STORED_TABLES:
+        views = F.sum("views") if "views" in REPORT_SCHEMAS[name].names else F.max(F.lit(None))
+        table = store.read(name, REPORT_SCHEMAS[name]) if "views" in REPORT_SCHEMAS[name].names else store.spark.range(1)
+        totals.append(table.agg(views.cast("long").alias("views_total"))
+                      .select(F.lit(name).alias("table_name"), F.lit(counts[name]).cast("long").alias("row_count"), "views_total"))
+    return reduce(DataFrame.unionByName, totals)
 
 
 def load_base_tables(spark: SparkSession, inputs: Inputs, store_root: str, run_id: str = "") -> DataFrame:
@@ -214,3 +232,14 @@ def resume_refresh_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_base_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_base_tables(spark, load_inputs(spark, data_dir), default_store_root(spark, data_dir),
                             run_id=input_fingerprint(spark, data_dir))
+
+
+def refresh_from_text(spark: SparkSession, text_folder: str, data_dir: str, store_root: str) -> DataFrame:
+    """Full refresh from headerless '::' files: ``movies.dat``, ``users.dat``
+    and ``ratings.dat`` in ``text_folder``, and the ZIP table in ``data_dir``.
+
+    An empty field is null; all other text is kept as written. Returns the
+    stored tables with their sizes.
+    """
+    refresh(spark, TextInputs(spark, data_dir, text_folder), store_root)
+    return stored_totals(TableStore(spark, store_root))

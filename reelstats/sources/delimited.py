@@ -10,12 +10,14 @@ by name, because its column order is not fixed.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from reelstats.sources import schemas as S
-from reelstats.sources.tables import with_file_order
+from reelstats.sources.tables import Inputs, with_file_order
 
 RAW_SCHEMAS = {"movies": S.MOVIES, "users": S.USERS, "ratings": S.RATINGS}
 
@@ -53,3 +55,23 @@ def scan_zip_csv(spark: SparkSession, path: str) -> DataFrame:
     raw = (spark.read.option("header", "true").option("inferSchema", "false")
            .csv(path))
     return with_file_order(raw, row_index=False).select("zip", "state", "file_order")
+
+
+@dataclass
+class TextInputs(Inputs):
+    """Inputs whose movies, users and ratings are headerless '::' files.
+
+    Each is a file or folder of files named ``movies.dat``, ``users.dat`` or
+    ``ratings.dat`` in ``text_folder``; the other tables are in ``folder``.
+    """
+
+    text_folder: str = ""
+
+    def table(self, name: str) -> DataFrame:
+        if name in RAW_SCHEMAS:
+            return scan_delimited(self.spark, f"{self.text_folder.rstrip('/')}/{name}.dat", name)
+        return super().table(name)
+
+    @property
+    def movies_in_file_order(self) -> DataFrame:
+        return with_file_order(self.table("movies"), row_index=False)

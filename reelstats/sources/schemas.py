@@ -66,7 +66,7 @@ def distribution(segment: str) -> StructType:
 
 TABLE_COUNT = struct_of(("table_name", S), ("row_count", L))
 MANIFEST = struct_of(("table_name", S), ("version", S), ("run_id", S), ("row_count", L),
-                   ("committed_at", TS))
+                   ("committed_at", TS), ("extends", S))
 TOTALS_CHECK = struct_of(("report", S), ("total_views", L), ("segments", L), ("row_count", L),
                        ("consistent", BooleanType()))
 

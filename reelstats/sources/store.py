@@ -6,7 +6,10 @@ take the newest snapshot of a table. So:
 
 * a write that stops part way is never read, and the next write replaces it;
 * a job may read a table and write its new version in the same run (merges);
-* a rerun can tell which tables a run already stored completely.
+* a rerun can tell which tables a run already stored completely;
+* a large table can be extended by new rows without writing the old ones again;
+* a run that changes several tables can write them to a draft, which nobody
+  reads until all of them are published at once.
 
 Snapshots are Parquet by default; any Spark file format and its options can be
 passed through.
@@ -19,7 +22,8 @@ import time
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -47,8 +51,8 @@ class TableStore:
             # One folder per commit, so concurrent writers never share a
             # committer's temporary folder.
             return self.spark.read.schema(S.MANIFEST).parquet(f"{self.manifest_path}/*")
-        except Exception as err:  # no manifest yet: nothing stored
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+        except AnalysisException as err:  # no manifest yet: nothing stored
+            if err.getCondition() == "PATH_NOT_FOUND":
                 return self.spark.createDataFrame([], S.MANIFEST)
             raise
 
@@ -76,20 +80,30 @@ class TableStore:
     def has(self, name: str, run_id: str | None = None) -> bool:
         return bool(self._entries(name, run_id))
 
-    # -- tables ---------------------------------------------------------------
-    def path_of(self, name: str) -> str | None:
+    def run_of(self, name: str) -> str | None:
+        """The run that stored the newest version of a table."""
         entries = self._entries(name)
-        return f"{self.root}/{name}/{entries[0].version}" if entries else None
+        return entries[0].run_id if entries else None
+
+    # -- tables ---------------------------------------------------------------
+    def paths_of(self, name: str) -> list[str]:
+        """The folders that hold the newest version of a table: its last full copy and what extends it."""
+        entries = {e.version: e for e in self._entries(name)}
+        version, paths = next(iter(entries), None), []
+        while version is not None:
+            paths.append(f"{self.root}/{name}/{version}")
+            version = entries[version].extends
+        return paths
 
     def read(self, name: str, schema: StructType) -> DataFrame:
         """The newest snapshot of a table, with its declared schema."""
-        path = self.path_of(name)
-        if path is None:
+        paths = self.paths_of(name)
+        if not paths:
             raise KeyError(f"no stored table named {name!r} in {self.root}")
-        return self.spark.read.format(self.fmt).options(**self.options).schema(schema).load(path)
+        return self.spark.read.format(self.fmt).options(**self.options).schema(schema).load(paths)
 
     def read_or_empty(self, name: str, schema: StructType) -> DataFrame:
-        if self.path_of(name) is None:
+        if not self.paths_of(name):
             return self.spark.createDataFrame([], schema)
         return self.read(name, schema)
 
@@ -108,8 +122,13 @@ class TableStore:
         return self.write(name, df, schema, run_id)
 
     def write(self, name: str, df: DataFrame, schema: StructType | None = None,
-              run_id: str = "", partition_by: list[str] | None = None) -> int:
-        """Store ``df`` as the new version of ``name``; return its stored row count."""
+              run_id: str = "", partition_by: list[str] | None = None, extend: bool = False) -> int:
+        """Store ``df`` as the new version of ``name``; return its row count.
+
+        With ``extend``, the new version is the newest one and the rows of
+        ``df``. Readers open one folder for each extension, so now and then a
+        table should be written whole again.
+        """
         if schema is not None:
             df = conform(df, schema)
         version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
@@ -122,13 +141,42 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
         row_count = int(rows.get["n"])
+        previous = next(iter(self._entries(name)), None) if extend else None
+        if previous is not None:
+            row_count += previous.row_count
         committed = datetime.now(timezone.utc)
-        entry = self.spark.createDataFrame([(name, version, run_id, row_count, committed)], S.MANIFEST)
-        entry.coalesce(1).write.mode("errorifexists").parquet(f"{self.manifest_path}/{name}-{version}")
+        self._record([(name, version, run_id, row_count, committed, previous.version if previous else None)])
+        return row_count
+
+    def _record(self, entries: list[tuple]) -> None:
+        """Make versions visible, all of them or none."""
+        rows = self.spark.createDataFrame(entries, S.MANIFEST)
+        rows.coalesce(1).write.mode("errorifexists").parquet(f"{self.manifest_path}/{entries[0][0]}-{entries[0][1]}")
         with self._lock:
             if self._known is not None:
-                self._known.append(entry.first())
-        return row_count
+                self._known += rows.collect()
+
+
+class Draft(TableStore):
+    """New versions of a store's tables, which only this object reads until they are published."""
+
+    def __init__(self, store: TableStore):
+        super().__init__(store.spark, store.root, store.fmt, store.options)
+        self._unpublished: list[tuple] = []
+
+    def _record(self, entries: list[tuple]) -> None:
+        self._entries()
+        rows = [Row(*S.MANIFEST.fieldNames())(*e) for e in entries]
+        with self._lock:
+            self._unpublished += entries
+            self._known += rows
+
+    def publish(self) -> None:
+        """Show all tables of the draft to readers, in one step."""
+        if self._unpublished:
+            super()._record(self._unpublished)
+            self._unpublished = []
+            self.refresh_manifest()
 
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
