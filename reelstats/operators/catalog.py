@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.functions import first_character, genre_list, release_year
+from reelstats.operators.components import smallest_members
 from reelstats.operators.prepare import movie_genre_rows, movie_title_year, title_copies
 from reelstats.operators.stats import as_movie_stats
 
@@ -80,3 +81,20 @@ def genre_year_ratings(ratings_or_stats: DataFrame, movies: DataFrame) -> DataFr
             .agg(F.sum(F.col("views") * F.col("copies")).alias("ratings"),
                  F.try_divide(F.sum(F.col("rating_sum") * F.col("copies")).cast("double"),
                               F.sum(F.col("rating_count") * F.col("copies"))).alias("avg_rating")))
+
+
+def same_film_ids(movies: DataFrame) -> DataFrame:
+    """movie_id, film_id: one row per id, with the smallest id listed for the
+    same film (itself if there is no other).
+
+    Ids are the same film if rows of theirs have the same year and title, in
+    lower case and with white space as single inner spaces, or if further ids
+    connect them. Rows without a year or title match nothing.
+    """
+    spaces = r"[ \t\n\r\f\x0B]+"
+    title = F.lower(F.trim(F.regexp_replace("title", spaces, " ")))
+    listed = movie_title_year(movies).select("movie_id", "year", title.alias("title"))
+    named = listed.filter(F.col("year").isNotNull() & (F.length("title") > 0))
+    films = smallest_members(named.select("movie_id", F.struct("year", "title").alias("film")), "movie_id", "film")
+    return (movies.select("movie_id").distinct().join(films, "movie_id", "left")
+            .select("movie_id", F.coalesce("root", "movie_id").alias("film_id")))

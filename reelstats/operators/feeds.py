@@ -8,7 +8,7 @@ repeated lines map-side before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.functions.lines import FEED_RULES, line_valid, split_fields
@@ -148,3 +148,35 @@ def upsert_movies(movies_in_file_order: DataFrame, parsed_movies: DataFrame, sto
 def upsert_users(users: DataFrame, parsed_users: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """user_id, gender, age, occupation, zipcode and ARRIVAL: the current row per id."""
     return upsert_rows(users, parsed_users, "user_id", ["gender", "age", "occupation", "zipcode"], None, stored)
+
+
+# -- history ------------------------------------------------------------------
+DETAILS = ["gender", "age", "occupation", "zipcode"]
+
+
+def user_versions(users: DataFrame, parsed_users: DataFrame, stored: DataFrame) -> DataFrame:
+    """user_id, DETAILS and ARRIVAL: every user's details as they arrived.
+
+    Of several rows that arrived at one time, the last counts. ARRIVAL is null
+    for the users table; its rows replace ``stored`` ones of the same users.
+    Rows already stored may come again.
+    """
+    columns = ["user_id", *DETAILS, *ARRIVAL]
+    first = users.select("user_id", *DETAILS, *[F.lit(None).cast(t).alias(c) for c, t in zip(ARRIVAL, ("timestamp", "bigint", "bigint"))])
+    kept = stored.select(columns)
+    gone = kept.filter(F.col("drop_id").isNull()).join(users, "user_id", "left_anti").select(columns)
+    rows = first.unionByName(gone).unionByName(kept.filter(F.col("drop_id").isNotNull())).unionByName(parsed_users.select(columns))
+    last = F.max_by(F.struct(*DETAILS, "drop_id", "line_no"), F.struct("drop_id", "line_no"))
+    return (rows.groupBy("user_id", "received_at").agg(last.alias("v"))
+            .select("user_id", "received_at", "v.*").select(columns))
+
+
+def user_history(versions: DataFrame) -> DataFrame:
+    """user_id, DETAILS, valid_from, valid_to: the periods in which a user's
+    details applied, without versions that changed nothing."""
+    by_time = Window.partitionBy("user_id").orderBy(F.col("received_at").asc_nulls_first())
+    details = F.struct(*DETAILS)
+    number = F.row_number().over(by_time)
+    changed = (number == 1) | ~details.eqNullSafe(F.lag(details).over(by_time))
+    rows = versions.withColumn("changed", changed).filter("changed")
+    return rows.select("user_id", *DETAILS, F.col("received_at").alias("valid_from"), F.lead("received_at").over(by_time).alias("valid_to"))

@@ -6,7 +6,7 @@ not occur gives an empty DataFrame; an unknown dimension raises ValueError.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstats.functions import (
@@ -30,6 +30,33 @@ def search_titles(movie_avgs: DataFrame, pattern: str, n: int = 20) -> DataFrame
             .select("rank", "movie_id", "title", "year", "avg_rating").orderBy("rank"))
 
 
+def suggest_titles(movie_avgs: DataFrame, searches: list[str], n: int = 20, most_edits: int = 2) -> DataFrame:
+    """search, rank, movie_id, title, year, avg_rating, distance: for each
+    search the n titles that it most likely meant.
+
+    A title is a hit if each word of the search can be turned into one of its
+    words by at most ``most_edits`` single characters inserted, deleted or
+    replaced. Words are runs of letters and digits, in any case and order.
+    The few searches meet every title; of the hits, each task passes on at
+    most n per search.
+    """
+    def words(text: Column) -> Column:
+        return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{Nd}]+"), F.lit(0))
+
+    spark = movie_avgs.sparkSession
+    asked = spark.createDataFrame([(s,) for s in searches], "search string").select("search", words(F.col("search")).alias("asked"))
+    titled = movie_avgs.withColumn("words", words(F.col("title")))
+    # One small row for each search.
+    pairs = titled.join(F.broadcast(asked))
+    nearest = F.transform("asked", lambda a: F.array_min(F.transform("words", lambda w: F.levenshtein(a, w))))
+    hits = (pairs.withColumn("nearest", nearest)
+            .filter(F.forall("nearest", lambda d: F.coalesce(d <= most_edits, F.lit(False))))
+            .withColumn("distance", F.aggregate("nearest", F.lit(0), lambda total, d: total + d)))
+    order = [F.col("distance"), F.col("avg_rating").desc_nulls_last(), F.col("movie_id"), F.col("title"), F.col("year").asc_nulls_last()]
+    return (hits.withColumn("rank", F.row_number().over(Window.partitionBy("search").orderBy(*order))).filter(F.col("rank") <= n)
+            .select("search", "rank", "movie_id", "title", "year", "avg_rating", "distance"))
+
+
 def lookup_leaderboard(overall: DataFrame, by_dimension: dict[str, DataFrame], metric: str,
                        dimension: str = "", value: str = "", overall_n: int | None = None) -> DataFrame:
     """rank, movie_id, title, metric from one leaderboard.

@@ -89,3 +89,14 @@ def upsert_users(spark: SparkSession, data_dir: str) -> DataFrame:
     store = TableStore(spark, default_store_root(spark, data_dir) + "/merges")
     return _stored_merge(store, "user_table", S.USERS, lambda stored: feeds.upsert_users(
         inp.users, feeds.parse_user_lines(inp.feed_lines), stored))
+
+
+def user_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add new details of users to the stored history; return it."""
+    inp = load_inputs(spark, data_dir)
+    store = TableStore(spark, default_store_root(spark, data_dir) + "/merges")
+    kept = S.struct_of(*[(f.name, f.dataType) for f in S.USERS], ("received_at", S.TS), ("drop_id", S.L), ("line_no", S.L))
+    store.write("user_versions", feeds.user_versions(
+        inp.users, feeds.parse_user_lines(inp.feed_lines), store.read_or_empty("user_versions", kept)), kept)
+    store.write("user_history", feeds.user_history(store.read("user_versions", kept)), S.USER_HISTORY)
+    return store.read("user_history", S.USER_HISTORY)

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.operators import catalog, distributions as dist, leaderboards as lb
+from reelstats.operators import catalog, cohorts, distributions as dist, leaderboards as lb
 from reelstats.operators import lookups, prepare, quality
 from reelstats.operators.stats import dimension_stats, segment_movie_stats as _stats
 from reelstats.session import new_work_dir
@@ -105,6 +105,14 @@ def genre_year_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # -- statistics and leaderboards -------------------------------------------
+def same_film_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.same_film_ids(load_inputs(spark, data_dir).movies)
+
+
+def rating_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohorts.rating_cohorts(load_inputs(spark, data_dir).ratings)
+
+
 def segment_movie_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stats(load_inputs(spark, data_dir).ratings, _segments(spark, data_dir))
 
@@ -212,6 +220,11 @@ def search_titles(spark: SparkSession, data_dir: str, pattern: str = "harbor") -
     return lookups.search_titles(movie_avg_ratings(spark, data_dir), pattern)
 
 
+def suggest_titles(spark: SparkSession, data_dir: str,
+                   searches: tuple[str, ...] = ("riber", "Higway", "crepuscle", "oof hunter"), n: int = 20) -> DataFrame:
+    return lookups.suggest_titles(movie_avg_ratings(spark, data_dir), list(searches), n)
+
+
 def lookup_top_viewed(spark: SparkSession, data_dir: str, dimension: str = "genre",
                       value: str = "Drama", n: int = N) -> DataFrame:
     boards = {"gender": lambda: top_viewed_by_gender(spark, data_dir, n),

@@ -32,6 +32,9 @@ CLEAN_MOVIES = struct_of(("movie_id", L), ("title", S), ("year", S), ("genres",
 CLEAN_RATINGS = struct_of(("user_id", L), ("movie_id", L), ("rating", I), ("rated_at", TS))
 CLEAN_USERS = USERS
 
+USER_HISTORY = struct_of(("user_id", L), ("gender", S), ("age", I), ("occupation", I), ("zipcode", S),
+                        ("valid_from", TS), ("valid_to", TS))
+
 # Parsed feed rows.
 PARSED_RATINGS = struct_of(("drop_id", L), ("line_no", L), ("received_at", TS), ("user_id", L),
                          ("movie_id", L), ("rating", I), ("epoch_s", L))
