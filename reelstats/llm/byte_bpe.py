@@ -32,11 +32,15 @@ _STRETCH = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 # Texts are handled in groups of about this many characters.
 _GROUP = 2_000_000
 # Encoded stretches and words that a task remembers.
-_REMEMBERED = 1_000_000
+_REMEMBERED = 300_000
 # In longer words, all pairs that are the best within _REACH tokens on either
 # side are contracted at once: no token has more bytes, so what becomes of one
-# pair cannot touch another.
+# pair cannot touch another. Of pairs that overlap, as in a run of one
+# character, every other one is taken from the left, once nothing before can
+# change where they begin.
 _LONG, _REACH = 512, 128
+# Ids decoded at a time.
+_DECODED = 500_000
 
 _ENCODE = """
 WITH RECURSIVE state AS (
@@ -54,18 +58,27 @@ SELECT ids FROM (SELECT word, max(round) AS round FROM state GROUP BY word) JOIN
 
 _CONTRACT = f"""
 CREATE OR REPLACE TABLE long_word AS
-SELECT pos, CASE WHEN rank = best THEN rank >> 32 ELSE token END AS token
-FROM (SELECT *, lag(rank = best) OVER (ORDER BY pos) AS eaten
-      FROM (SELECT *, min(rank) OVER (ORDER BY pos ROWS BETWEEN {_REACH} PRECEDING AND {_REACH} FOLLOWING) AS best
-            FROM (SELECT pos, token, made << 32 | pos AS rank
-                  FROM (SELECT pos, token, lead(token) OVER (ORDER BY pos) AS next FROM long_word)
-                  LEFT JOIN merges ON pair = token << 32 | next)))
+WITH pairs AS (
+  SELECT pos, token, made
+  FROM (SELECT pos, token, lead(token) OVER (ORDER BY pos) AS next FROM long_word) LEFT JOIN merges ON pair = token << 32 | next),
+numbered AS (
+  SELECT pos, token, made, row_number() OVER (ORDER BY pos) AS place, lag(made) OVER (ORDER BY pos) AS made_before,
+    made > min(made) OVER (ORDER BY pos ROWS BETWEEN {_REACH} PRECEDING AND {_REACH} FOLLOWING) AS waits
+  FROM pairs),
+runs AS (
+  SELECT *, max(CASE WHEN made IS DISTINCT FROM made_before THEN place END) OVER (ORDER BY pos) AS run FROM numbered),
+chosen AS (
+  SELECT pos, token, made, made IS NOT NULL AND (place - run) % 2 = 0
+    AND NOT bool_or(waits) OVER (PARTITION BY run ORDER BY pos) AS taken
+  FROM runs)
+SELECT pos, CASE WHEN taken THEN made ELSE token END AS token
+FROM (SELECT *, lag(taken) OVER (ORDER BY pos) AS eaten FROM chosen)
 WHERE eaten IS NOT TRUE
 """
 
 _DECODE = """
-SELECT text, string_agg(piece, '') AS piece
-FROM (SELECT text, piece FROM ids JOIN vocabulary USING (token) ORDER BY pos) GROUP BY text
+SELECT text, string_agg(piece, '' ORDER BY pos) AS piece
+FROM ids JOIN vocabulary USING (token) GROUP BY text
 """
 
 
@@ -144,13 +157,16 @@ class Codec:
         """Bytes of each text, from ids as little-endian 32-bit integers."""
         sizes = [len(t) // 4 for t in texts]
         ids = np.frombuffer(b"".join(texts), "<u4").astype(np.int64)
-        self.db.register("ids", pa.table({"text": np.repeat(np.arange(len(texts)), sizes), "pos": np.arange(len(ids)), "token": ids}))
-        found = self.db.execute(_DECODE).to_arrow_table()
-        self.db.unregister("ids")
-        out = [b""] * len(texts)
-        for text, piece in zip(found.column(0).to_pylist(), found.column(1).to_pylist(), strict=True):
-            out[text] = piece.encode("latin-1")
-        return out
+        text = np.repeat(np.arange(len(texts)), sizes)
+        out: list[list[str]] = [[] for _ in texts]
+        for i in range(0, len(ids), _DECODED):
+            part = slice(i, i + _DECODED)
+            self.db.register("ids", pa.table({"text": text[part], "pos": np.arange(len(ids[part])), "token": ids[part]}))
+            found = self.db.execute(_DECODE).to_arrow_table()
+            self.db.unregister("ids")
+            for at, piece in zip(found.column(0).to_pylist(), found.column(1).to_pylist(), strict=True):
+                out[at].append(piece)
+        return ["".join(pieces).encode("latin-1") for pieces in out]
 
 
 @lru_cache(maxsize=1)

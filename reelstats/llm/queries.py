@@ -31,7 +31,8 @@ def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without its repeated 400-byte strings."""
     docs = read(spark, folder, "documents").select("doc_id", "text")
     return repeated_passages.remove_repeated_passages(docs, 400).select(
-        "row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+        "row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
 
 
 def tokens_round_trip(spark: SparkSession, folder: str, ranks: str | None = None) -> DataFrame:

@@ -13,6 +13,7 @@ backwards) and the common length with the piece before. A common length of
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.llm.storage import stored
-from reelstats.llm.words import mix, text_blocks
+from reelstats.llm.words import hash_words, mix, text_blocks
 
 GRAM = 64
 # Pieces of one gram that a collection holds at most; more are split, see _repeated.
@@ -271,3 +272,68 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400, as_text: bool =
              .agg(F.collect_set(F.struct("start", "starts")).alias("spans")))
     schema = rows.select("row").schema.add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long").add("kept", "string" if as_text else "binary")
     return rows.join(spans, _TEXT, "left").select("row", "text", "spans").mapInArrow(_without(length, as_text), schema)
+
+
+# Bytes that stand for a word where passages are measured in words.
+_CODE = 4
+_WORD = re.compile(r"[^\x20\x09-\x0D]+")
+
+
+def _word_codes(texts: pa.Array) -> pa.Array:
+    """Each text as one hash of _CODE bytes for every word."""
+    out = []
+    for block in text_blocks(texts):
+        words = hash_words(block)
+        codes, bounds = words.hashes.astype("<u4"), words.bounds.tolist()
+        out += [codes[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+    return pa.array(out, pa.binary())
+
+
+def _without_words(length: int):
+    """Drop the words that repeated strings of codes cover, with the white space between them."""
+    def run(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        out = []
+        for text, found in zip(texts, spans, strict=True):
+            text, found = text.as_py(), found.as_py()
+            if not found:
+                out.append(text)
+                continue
+            words = [m.span() for m in _WORD.finditer(text)]
+            kept, at = [], 0
+            for start, starts in sorted((s["start"], s["starts"]) for s in found):
+                # A span may reach into a word whose code is only partly the same.
+                first, last = -(-start // _CODE), (start + starts + length - 1) // _CODE - 1
+                begin, end = words[first][0], words[last][1]
+                if begin > at:
+                    kept.append(text[at:begin])
+                at = max(at, end)
+            out.append("".join([*kept, text[at:]]))
+        return pa.array(out, pa.string())
+    return run
+
+
+def cut_repeated_words(docs: DataFrame, words: int = 50) -> DataFrame:
+    """Cut every passage of ``words`` or more words that also occurs elsewhere, from all its places.
+
+    ``docs`` needs a ``text``; its rows and columns stay, with what is left as
+    ``text``. Words are separated by ASCII white space, which may differ
+    between the places. Passages do not cross texts, but may repeat within one,
+    so of texts that are equal and long enough nothing is left. Null and short
+    texts stay as they are. Every word is coded in a few bytes, and passages are
+    found as in ``remove_repeated_passages``.
+    """
+    length = words * _CODE
+    if length < GRAM:
+        raise ValueError(f"words must be at least {GRAM // _CODE}")
+    a, b = F.xxhash64("text"), F.xxhash64(F.lit(1), "text")
+    codes = F.arrow_udf(_word_codes, "binary")
+    coded = docs.where(F.octet_length("text") >= 2 * words - 1).select(a.alias("text_a"), b.alias("text_b"), F.lit(0).alias("base"), codes("text").alias("text"))
+    coded = stored(coded.where(F.octet_length("text") >= length), "word_codes")
+    spans = (_repeated(coded, length).groupBy(F.col("text_a").alias("_text_a"), F.col("text_b").alias("_text_b"))
+             .agg(F.collect_set(F.struct("start", "starts")).alias("_spans")))
+    joined = docs.join(spans, (a == F.col("_text_a")) & (b == F.col("_text_b")), "left")
+    # Only texts with repeated passages go through Python.
+    cut = F.arrow_udf(_without_words(length), "string")(F.when(F.col("_spans").isNotNull(), F.col("text")), F.col("_spans"))
+    left = joined.withColumn("_cut", cut)
+    return left.select([F.when(F.col("_spans").isNull(), F.col("text")).otherwise(F.col("_cut")).alias(c) if c == "text" else F.col(f"`{c}`")
+                        for c in docs.columns])
