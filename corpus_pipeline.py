@@ -27,11 +27,9 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut 400-byte passages that occur more than once."""
-    cut = repeated_passages.remove_repeated_passages(docs, 400, as_text=True)
-    new = {"text": F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("row.text")),
-           "n_chars": F.when(F.col("n_removed") > 0, F.char_length("kept").cast("long")).otherwise(F.col("row.n_chars"))}
-    return cut.select([new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
+    """Cut passages of 50 words or more that occur more than once."""
+    cut = repeated_passages.cut_repeated_words(docs, words=50)
+    return cut.withColumn("n_chars", F.coalesce(F.char_length("text").cast("long"), "n_chars"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
