@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import base64
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import duckdb
@@ -30,9 +30,9 @@ _WORD = regex.compile(
 _STRETCH = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 
 # Texts are handled in groups of about this many characters.
-_GROUP = 2_000_000
+_GROUP = 500_000
 # Encoded stretches and words that a task remembers.
-_REMEMBERED = 300_000
+_REMEMBERED = 200_000
 # In longer words, all pairs that are the best within _REACH tokens on either
 # side are contracted at once: no token has more bytes, so what becomes of one
 # pair cannot touch another. Of pairs that overlap, as in a run of one
@@ -195,22 +195,16 @@ def _read(path: str) -> bytes:
 
 
 def _mapped(df: DataFrame, column: str, path: str, names: list[str], work) -> DataFrame:
+    """``row`` and what ``work`` makes of a column; only that column goes through Python."""
     ranks = df.sparkSession.sparkContext.broadcast(_read(path))
-    rows = df.select(F.struct("*").alias("row"), F.col(column).alias("given"))
-    schema = rows.select("row").schema
-    for name in names:
-        schema = schema.add(name, "binary")
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(given: pa.Array) -> pa.Array:
         codec = _codec(ranks.value)
-        for batch in batches:
-            at = 0
-            for group in _groups(batch.column("given"), _GROUP):
-                columns = work(codec, group)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("row").slice(at, len(group)), *[pa.array(c, pa.binary()) for c in columns]], ["row", *names])
-                at += len(group)
-    return rows.mapInArrow(run, schema)
+        parts = [pa.StructArray.from_arrays([pa.array(c, pa.binary()) for c in work(codec, group)], names) for group in _groups(given, _GROUP)]
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.struct([(n, pa.binary()) for n in names]))
+
+    made = F.arrow_udf(run, ", ".join(f"{n} binary" for n in names))
+    return df.select(F.struct("*").alias("row"), made(column).alias("made")).select("row", "made.*")
 
 
 def encode_texts(docs: DataFrame, ranks: str, decode: bool = False) -> DataFrame:
