@@ -11,8 +11,8 @@ from __future__ import annotations
 
 import base64
 import re
+from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 
 import duckdb
 import numpy as np
@@ -89,13 +89,17 @@ class Codec:
         tokens = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
         if max(map(len, tokens)) > _REACH:
             raise ValueError(f"tokens may have {_REACH} bytes at most")
-        merges = [(tokens[t[:i]] << 32 | tokens[t[i:]], rank) for t, rank in tokens.items()
-                  for i in range(1, len(t)) if t[:i] in tokens and t[i:] in tokens]
+        pairs, made = array("q"), array("q")
+        for token, rank in tokens.items():
+            for i in range(1, len(token)):
+                if token[:i] in tokens and token[i:] in tokens:
+                    pairs.append(tokens[token[:i]] << 32 | tokens[token[i:]])
+                    made.append(rank)
         self.bytes = np.array([tokens[bytes([i])] for i in range(256)], np.int64)
         self.stretches: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB", "temp_directory": ""})
-        self._put("merges", {"pair": [m[0] for m in merges], "made": [m[1] for m in merges]})
+        self._put("merges", {"pair": np.frombuffer(pairs, np.int64), "made": np.frombuffer(made, np.int64)})
         # Bytes stand as the characters with the same numbers.
         self._put("vocabulary", {"token": list(tokens.values()), "piece": [t.decode("latin-1") for t in tokens]})
 
@@ -169,11 +173,6 @@ class Codec:
         return ["".join(pieces).encode("latin-1") for pieces in out]
 
 
-@lru_cache(maxsize=1)
-def _codec(ranks: bytes) -> Codec:
-    return Codec(ranks)
-
-
 def _groups(values: pa.Array, limit: int) -> Iterator[list]:
     """Consecutive values of about ``limit`` characters or bytes; null as empty."""
     group, size = [], 0
@@ -198,10 +197,12 @@ def _mapped(df: DataFrame, column: str, path: str, names: list[str], work) -> Da
     """``row`` and what ``work`` makes of a column; only that column goes through Python."""
     ranks = df.sparkSession.sparkContext.broadcast(_read(path))
 
-    def run(given: pa.Array) -> pa.Array:
-        codec = _codec(ranks.value)
-        parts = [pa.StructArray.from_arrays([pa.array(c, pa.binary()) for c in work(codec, group)], names) for group in _groups(given, _GROUP)]
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.struct([(n, pa.binary()) for n in names]))
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # One codec for each task: workers stay for later tasks, and what a codec remembers should not.
+        codec = Codec(ranks.value)
+        for given in batches:
+            parts = [pa.StructArray.from_arrays([pa.array(c, pa.binary()) for c in work(codec, group)], names) for group in _groups(given, _GROUP)]
+            yield pa.concat_arrays(parts) if parts else pa.array([], pa.struct([(n, pa.binary()) for n in names]))
 
     made = F.arrow_udf(run, ", ".join(f"{n} binary" for n in names))
     return df.select(F.struct("*").alias("row"), made(column).alias("made")).select("row", "made.*")
