@@ -8,7 +8,6 @@ cover. The rules come out as one ordered conditional expression for Spark.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -67,35 +66,33 @@ def _repeated_lines(text: bytes) -> tuple[int, int]:
     return len(lines) - len(set(lines)), len(lines)
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        counts = []
-        for block in text_blocks(batch.column("text")):
-            words = hash_words(block)
-            sums = {}
-            for name, kind in (("n_symbols", _SYMBOL), ("n_upper", _UPPER), ("n_letters", _LETTER), ("word_chars", _CHARACTER * (1 - _SPACE))):
-                total = np.concatenate([[0], np.cumsum(kind[block.data])])
-                sums[name] = total[block.offsets[1:]] - total[block.offsets[:-1]]
-            own = [words.hashes[a:b] for a, b in zip(words.bounds[:-1], words.bounds[1:], strict=True)]
-            lines = np.array([_repeated_lines(block.bytes_of(i)) for i in range(len(block))]).reshape(-1, 2)
-            counts.append({"n_words": np.diff(words.bounds), "n_dup_lines": lines[:, 0], "n_lines": lines[:, 1],
-                           "n_repeat_words": np.array([_repeated_words(x) for x in own]),
-                           "n_distinct": np.array([len(np.unique(x)) for x in own]), **sums})
-        columns = [pa.array(np.concatenate([c[name] for c in counts]) if counts else [], pa.int64()) for name in COUNTS]
-        yield pa.RecordBatch.from_arrays([batch.column("row"), *columns], ["row", *COUNTS])
+def _count(texts: pa.Array) -> pa.Array:
+    counts = []
+    for block in text_blocks(texts):
+        words = hash_words(block)
+        sums = {}
+        for name, kind in (("n_symbols", _SYMBOL), ("n_upper", _UPPER), ("n_letters", _LETTER), ("word_chars", _CHARACTER * (1 - _SPACE))):
+            total = np.concatenate([[0], np.cumsum(kind[block.data])])
+            sums[name] = total[block.offsets[1:]] - total[block.offsets[:-1]]
+        own = [words.hashes[a:b] for a, b in zip(words.bounds[:-1], words.bounds[1:], strict=True)]
+        lines = np.array([_repeated_lines(block.bytes_of(i)) for i in range(len(block))]).reshape(-1, 2)
+        counts.append({"n_words": np.diff(words.bounds), "n_dup_lines": lines[:, 0], "n_lines": lines[:, 1],
+                       "n_repeat_words": np.array([_repeated_words(x) for x in own]),
+                       "n_distinct": np.array([len(np.unique(x)) for x in own]), **sums})
+    columns = [pa.array(np.concatenate([c[name] for c in counts]) if counts else [], pa.int64()) for name in COUNTS]
+    return pa.StructArray.from_arrays(columns, COUNTS)
 
 
 def text_counts(docs: DataFrame) -> DataFrame:
     """Describe every whole ``text``: ``row`` (the input columns) and COUNTS.
 
     Words are runs of characters other than ASCII white space; null and empty
-    texts have none. Repeats are found by 64-bit hashes of word windows.
+    texts have none. Repeats are found by 64-bit hashes of word windows. Only
+    the text goes through Python.
     """
-    rows = docs.select(F.struct("*").alias("row"), "text")
-    schema = rows.select("row").schema
-    for name in COUNTS:
-        schema = schema.add(name, "long")
-    return rows.mapInArrow(_count, schema)
+    # Said to be nondeterministic so that a filter on the counts does not make Spark count twice.
+    count = F.arrow_udf(_count, ", ".join(f"{name} long" for name in COUNTS)).asNondeterministic()
+    return docs.select(F.struct("*").alias("row"), count("text").alias("counts")).select("row", "counts.*")
 
 
 def too_poor() -> Column:
