@@ -23,3 +23,9 @@ def event_seconds(epoch: Column) -> Column:
     thousandth = F.floor(epoch / 1000)
     return (F.when(epoch == 0, None).when(epoch.between(1, _LAST_SECOND), epoch)
             .when((epoch > 0) & (thousandth <= _LAST_SECOND), thousandth).cast("bigint"))
+
+
+def event_time(epoch: Column) -> Column:
+    """The instant of a rating's time, read as ``event_seconds`` reads it, with its milliseconds if given."""
+    return F.when(event_seconds(epoch).isNotNull(),
+                  F.timestamp_millis(F.when(epoch > _LAST_SECOND, epoch).otherwise(epoch * 1000)))

@@ -58,6 +58,11 @@ def stream_current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.current_ratings(spark, _ratings(data_dir), _feed(data_dir), store, ckpt)
 
 
+def stream_rating_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    store, ckpt = _paths(spark, data_dir, "rating_sessions")
+    return jobs.rating_sessions(spark, _ratings(data_dir), store, ckpt)
+
+
 def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     store, ckpt = _paths(spark, data_dir, "feed_ingest")
     return jobs.feed_ingest(spark, _feed(data_dir), store, ckpt)

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from reelstats.functions.times import event_time
 from reelstats.operators import feeds as feed_ops
 from reelstats.operators import leaderboards as lb
 from reelstats.operators.prepare import genre_copies, user_state, zip_state_lookup
@@ -193,6 +194,41 @@ def current_ratings(spark: SparkSession, ratings: StreamSource, feed_lines: Stre
     return store.read_or_empty("current_ratings", CURRENT).select("user_id", "movie_id", "rating", "epoch_s")
 
 
+# -- sittings ---------------------------------------------------------------------
+SESSIONS = S.struct_of(("user_id", S.L), ("session_start", S.TS), ("session_end", S.TS), ("ratings", S.L), ("movies", S.L))
+_MERGE_EARLY = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+
+
+def rating_sessions(spark: SparkSession, ratings: StreamSource, store_root: str, checkpoint: str) -> DataFrame:
+    """Each user's sittings: runs of ratings at most 30 minutes apart.
+
+    No watermark: a late row joins or connects sessions however late it
+    comes. Sessions of a user lie more than half an hour apart, so the time
+    span bounds a user's state, and the rows of a micro-batch are merged to
+    sessions before they are shuffled, so a user with very many ratings is no
+    burden. Rows without a user or a plausible time are left out.
+    """
+    store = TableStore(spark, store_root)
+    rows = (ratings.read(spark, S.RATINGS).select("user_id", "movie_id", event_time(F.col("epoch_s")).alias("at"))
+            .filter(F.col("user_id").isNotNull() & F.col("at").isNotNull()))
+    # Times are whole milliseconds: the half one keeps rows exactly 30 minutes apart together.
+    sessions = (rows.groupBy("user_id", F.session_window("at", "30 minutes 500 microseconds"))
+                .agg(F.min("at").alias("session_start"), F.max("at").alias("session_end"),
+                     F.count(F.lit(1)).alias("ratings"), F.collect_set("movie_id").alias("seen")))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        if not _published(store, "rating_sessions", batch_id):
+            store.write("rating_sessions", batch.withColumn("movies", F.size("seen")), SESSIONS, run_id=f"batch-{batch_id}")
+
+    before = spark.conf.get(_MERGE_EARLY)
+    spark.conf.set(_MERGE_EARLY, "true")
+    try:
+        _run(sessions.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
+    finally:
+        spark.conf.set(_MERGE_EARLY, before)
+    return store.read_or_empty("rating_sessions", SESSIONS)
+
+
 # -- feed ingest ----------------------------------------------------------------
 def feed_ingest(spark: SparkSession, feed_lines: StreamSource, store_root: str, checkpoint: str) -> DataFrame:
     """Delivered lines, each (drop_id, line_no) kept once across

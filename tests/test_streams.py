@@ -130,3 +130,23 @@ def test_impossible_times_are_stored_apart_from_the_hours(spark, tmp_path):
     assert [(r.hour_start.hour, r.ratings) for r in out.collect()] == [(0, 1)]
     apart = jobs.TableStore(spark, str(tmp_path / "s")).read_all("impossible_rating_times", jobs.S.RATINGS)
     assert sorted(r.user_id for r in apart.collect()) == [3, 4, 5]
+
+
+def test_late_rows_join_sessions_across_restarts(spark, data_dir, tmp_path):
+    """Made-up sittings whose middle arrives last, then the ratings of a folder in four parts."""
+    t0 = 978307200
+    landing, store, ckpt = str(tmp_path / "landing"), str(tmp_path / "s"), str(tmp_path / "ck")
+    parts = [[(1, 1, 4, t0), (1, 2, 4, t0 + 3600), (2, 1, 5, t0 * 1000 + 250), (None, 1, 5, t0), (3, 1, 5, 0)],
+             [(1, 1, None, t0 + 1800), (2, 1, 5, t0 + 1801)]]
+    wanted = [{(1, 0.0, 0.0, 1, 1), (1, 3600.0, 3600.0, 1, 1), (2, 0.25, 0.25, 1, 1)},
+              {(1, 0.0, 3600.0, 3, 2), (2, 0.25, 0.25, 1, 1), (2, 1801.0, 1801.0, 1, 1)}]
+    for i, (rows, sessions) in enumerate(zip(parts, wanted, strict=True)):
+        spark.createDataFrame(rows, "user_id long, movie_id long, rating int, epoch_s long").coalesce(1).write.parquet(f"{landing}/b{i}")
+        out = jobs.rating_sessions(spark, StreamSource(f"{landing}/*"), store, ckpt)
+        seconds = [(F.unix_micros(c) / 1e6 - t0).alias(c) for c in ("session_start", "session_end")]
+        assert set(map(tuple, out.select("user_id", *seconds, "ratings", "movies").collect())) == sessions
+
+    files = split_into_files(f"{data_dir}/ratings.parquet", str(tmp_path / "parts"), "pos", 4)
+    for _ in feed_in_two_steps(files, str(tmp_path / "whole")):
+        out = jobs.rating_sessions(spark, StreamSource(str(tmp_path / "whole"), max_files=1), str(tmp_path / "ws"), str(tmp_path / "wck"))
+    assert diff(out, data_dir, reference_sql("stream_rating_sessions")) == ""
