@@ -1,10 +1,12 @@
 """License notices found by conditional compression.
 
 A block of text compresses much better when a compressor may refer to the
-notice it was taken from. A block holds the neighbouring lines over which the
-words of a known notice run, whatever line breaks, comment marks and blank lines
-stand between them. Where several notices fit a block, the one that saves most
-of its compressed size names the license.
+notice it was taken from. Blocks that speak of licenses are compressed with
+every known notice as dictionary, and the notices ranked by what they save. In
+that order they are compared with the words that stand there, whatever line
+breaks, comment marks and blank lines lie between them: the first notice whose
+words match names the license. One that saves little comes late but is not left
+out, since a few bytes more or less are chance.
 """
 
 from __future__ import annotations
@@ -67,7 +69,10 @@ NOTICES = {
                      "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
 }
 
-_HINTS = re.compile("licens|licenc|copyright|permission is hereby")
+_LEVEL = 3
+_HINTS = re.compile(r"licens|licenc|copyright|permission\W+is\W+hereby")
+# What stands between words, line breaks and comment marks included; it is not compressed.
+_MARKS = re.compile(r"[\W_]+")
 _WORDS = re.compile(r"[^\W_]+(?:\.[^\W_]+)*\+?")
 # Words that a block may lack or have besides those of the notice: no names,
 # numbers or conditions. The last ones begin comment lines.
@@ -80,9 +85,12 @@ _ADDED = re.compile(r"\b(?:or|and|any)\W+(?:later|newer|higher|above|greater)\b|
                     r"|\bexcept\b(?!\W+(?:in\W+compliance|(?:where|as|when)\W+otherwise))|\bfollowing\W+conditions\b"
                     r"|\badditional\W+(?:terms|conditions|restrictions|permissions?)\b|^\W*(?:and|or)\W+(?:v|version\W+)?\d")
 _ADDED_NEXT = re.compile(r"[\W_]*(?:except(?!\W+(?:where|as|when)\W+otherwise)|as\W+an?\W+(?:special\W+|additional\W+)?exception|with\W+the\W+(?:following\W+)?exception)\b")
-# Characters around a hint in which its notice is looked for, and the length
-# from which a line is cut to the part around its notice.
-_AROUND = 1000
+# Characters on either side of a hint that are compressed with it: in longer blocks,
+# what a short notice saves is lost among other differences.
+_NEAR = 100
+# A notice may be spread by marks and line breaks over so many times its length.
+_SPREAD = 2
+# Length from which a returned line is cut to the part around its notice.
 _BLOCK = 1000
 
 
@@ -92,7 +100,8 @@ class _Notice(NamedTuple):
     words: Counter
     before: int  # free words that open the notice
     after: int  # free words that end it
-    dictionary: zstandard.ZstdCompressionDict
+    length: int
+    compressor: zstandard.ZstdCompressor  # may refer to the notice
 
 
 def _plain(word: str) -> str:
@@ -109,38 +118,57 @@ def _notices() -> list[_Notice]:
             free = [p in _FREE for p in parts]
             pattern = "".join(rf"(?:\S+ ){{0,{p[1:-1]}}}?" if p.startswith("<") else re.escape(p) + " "
                               for p, f in zip(parts, free, strict=True) if not f)
-            data = re.sub(r"<\d+> ", "", text.lower()).encode()
+            data = _MARKS.sub(" ", re.sub(r"<\d+> ", "", text.lower())).encode()
+            dictionary = zstandard.ZstdCompressionDict(data, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+            dictionary.precompute_compress(level=_LEVEL)
             notices.append(_Notice(name, re.compile(rf"(?<!\S){pattern}"), Counter(parts), free.index(False), free[::-1].index(False),
-                                   zstandard.ZstdCompressionDict(data, dict_type=zstandard.DICT_TYPE_RAWCONTENT)))
+                                   len(text), zstandard.ZstdCompressor(dict_data=dictionary, write_content_size=False)))
     return notices
 
 
-def _size(data: bytes, dictionary: zstandard.ZstdCompressionDict | None = None) -> int:
-    return len(zstandard.ZstdCompressor(level=3, dict_data=dictionary, write_content_size=False).compress(data))
+@lru_cache(maxsize=10_000)
+def _ranked(block: str) -> list[tuple[float, int]]:
+    """(share of the compressed size that it saves, notice) for all notices, best first."""
+    data = _MARKS.sub(" ", block).encode(errors="replace")
+    alone = len(zstandard.ZstdCompressor(level=_LEVEL, write_content_size=False).compress(data))
+    shares = [((alone - len(notice.compressor.compress(data))) / alone, i) for i, notice in enumerate(_notices())]
+    return sorted(shares, key=lambda s: (-s[0], s[1]))
 
 
-@lru_cache(maxsize=100_000)
-def _saved(block: str, notice: int) -> float:
-    """Share of the compressed size of a block that a notice saves."""
-    data = block.lower().encode(errors="replace")
-    alone = _size(data)
-    return (alone - _size(data, _notices()[notice].dictionary)) / alone
+def _candidates(low: str) -> Iterator[tuple[int, int, list[tuple[float, int]]]]:
+    """(start, end, ranked notices) of the parts of a text that may hold notices."""
+    blocks: list[int] = []
+    for hint in _HINTS.finditer(low):
+        if not blocks or hint.end() > blocks[-1] + 2 * _NEAR:
+            blocks.append(max(0, hint.start() - _NEAR))
+    reach = _SPREAD * max(n.length for n in _notices()) if blocks else 0
+    parts: list[tuple[int, int, dict[int, float]]] = []
+    for start in blocks:
+        saved = {notice: share for share, notice in _ranked(low[start:start + 3 * _NEAR])}
+        begin, end = max(0, start - reach), start + 3 * _NEAR + reach
+        if parts and begin <= parts[-1][1]:
+            begin, _, before = parts.pop()
+            saved = {n: max(share, before[n]) for n, share in saved.items()}
+        parts.append((begin, end, saved))
+    for begin, end, saved in parts:
+        yield begin, end, sorted(((share, n) for n, share in saved.items()), key=lambda s: (-s[0], s[1]))
 
 
 def _changed(low: str, end: int) -> bool:
     """Whether what follows a notice adds a condition or a choice to it."""
-    rest = low[end:end + _AROUND]
-    stop = _END.search(rest)
-    return bool(_ADDED.search(rest[:stop.start()] if stop else rest) or stop and _ADDED_NEXT.match(rest, stop.end()))
+    stop = _END.search(low, end)
+    return bool(_ADDED.search(low[end:stop.start() if stop else len(low)]) or stop and _ADDED_NEXT.match(low, stop.end()))
 
 
-def _matches(low: str, start: int, end: int) -> Iterator[tuple[int, int, int]]:
-    """(start, end, notice) wherever the words of a notice stand in a part of a text."""
+def _confirmed(low: str, start: int, end: int, ranked: list[tuple[float, int]]) -> list[tuple[int, int, int, float]]:
+    """(start, end, notice, share saved) wherever a part of a text has the words of a ranked notice and no better one."""
     words = [(_plain(m.group()), m.start(), m.end()) for m in _WORDS.finditer(low, start, end)]
     matter = [i for i, w in enumerate(words) if w[0] not in _FREE]
     line = "".join(words[i][0] + " " for i in matter)
     begins = [0, *accumulate(len(words[i][0]) + 1 for i in matter)]
-    for number, notice in enumerate(_notices()):
+    taken: list[tuple[int, int, int, float]] = []  # in order of place, none over another
+    for saved, number in ranked:
+        notice = _notices()[number]
         for m in notice.pattern.finditer(line):
             first, last = matter[bisect_right(begins, m.start()) - 1], matter[bisect_right(begins, m.end() - 1) - 1]
             a, b = first, last
@@ -152,7 +180,11 @@ def _matches(low: str, start: int, end: int) -> Iterator[tuple[int, int, int]]:
             if common >= 3 and not _changed(low, words[b][2]):
                 while words[a][0] not in notice.words:
                     a += 1
-                yield words[a][1], words[b][2], number
+                found = (words[a][1], words[b][2], number, saved)
+                at = bisect_right(taken, found)
+                if (not at or taken[at - 1][1] <= found[0]) and (at == len(taken) or found[1] <= taken[at][0]):
+                    taken.insert(at, found)
+    return taken
 
 
 def _lines(text: str, start: int, end: int) -> str:
@@ -167,24 +199,11 @@ def find_notices(text: str) -> list[tuple[int, str, float, str]]:
     low = text.lower()
     if len(low) != len(text):  # a few capitals have longer small forms
         low = "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
-    parts: list[list[int]] = []
-    for hint in _HINTS.finditer(low):
-        if parts and hint.start() - _AROUND <= parts[-1][1]:
-            parts[-1][1] = hint.end() + _AROUND
-        else:
-            parts.append([max(0, hint.start() - _AROUND), hint.end() + _AROUND])
-    blocks: list[tuple[int, int, list[int]]] = []
-    for start, end, notice in sorted({m for part in parts for m in _matches(low, *part)}):
-        if blocks and start < blocks[-1][1]:
-            blocks[-1] = (blocks[-1][0], max(end, blocks[-1][1]), [*blocks[-1][2], notice])
-        else:
-            blocks.append((start, end, [notice]))
     found, number, at = {}, 1, 0
-    for start, end, fitting in blocks:
-        number, at = number + text.count("\n", at, start), start
-        block = _lines(text, start, end)
-        saved, best = max((_saved(block, n), n) for n in fitting)
-        found.setdefault((number, _notices()[best].license, block), saved)
+    for part in _candidates(low):
+        for start, end, notice, saved in _confirmed(low, *part):
+            number, at = number + text.count("\n", at, start), start
+            found.setdefault((number, _notices()[notice].license, _lines(text, start, end)), saved)
     return [(number, name, saved, block) for (number, name, block), saved in found.items()]
 
 
@@ -204,8 +223,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
 
     Returns one row per notice: ``row`` (the columns of the text's row but the
     text, as a struct), ``line_no`` (of its first line, from 1), ``license``
-    (SPDX identifier), ``saved`` (share of the compressed size that the notice
-    saves) and ``block`` (its lines). Null and empty texts have none; repeated rows repeat theirs.
+    (SPDX identifier), ``saved`` (share of the compressed size of the text around
+    it that the notice saves) and ``block`` (its lines; of very long ones the part around it). Null and empty texts have none; repeated rows repeat theirs.
     """
     rows = docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("row"), "text")
     schema = (rows.select("row").schema.add("line_no", "long").add("license", "string").add("saved", "double").add("block", "string"))

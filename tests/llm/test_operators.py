@@ -6,6 +6,7 @@ All texts, ids and conversations here are made up for the tests.
 import hashlib
 import os
 import random
+import re
 import textwrap
 from collections import Counter
 
@@ -214,6 +215,17 @@ modification, are permitted provided that the following conditions are met:
     assert {t: [n[:2] for n in licenses.find_notices(t)] for t in wanted} == wanted
 
 
+def test_every_notice_is_found_wherever_it_stands():
+    """Each known wording at either end of, and within, a long made-up text, with and without line breaks."""
+    filler = " ".join(f"word{i * 7919 % 1000} passage{i * 104729 % 777}" for i in range(3000)) + ".\n"
+    for name, texts in licenses.NOTICES.items():
+        for text in texts:
+            notice = re.sub(r"<\d+> ", "", text)
+            for shape in (notice, notice.replace(" ", "\n// ")):
+                for whole in (f"{shape}\n{filler}", f"{filler}{shape}\n{filler}", f"{filler}{shape}"):
+                    assert {n[1] for n in licenses.find_notices(whole)} == {name}, shape
+
+
 def test_conversations_are_folded_and_read_back(spark):
     tricky = "\\### assistant\n</turn>\n####\\n \\h"
     events = [(1, 0, 0, "user", "delta", "hel"), (1, 1, 0, "user", "edit", tricky), (1, 2, 1, "assistant", "delta", "draft"),
