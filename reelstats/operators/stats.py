@@ -69,15 +69,17 @@ def segment_movie_stats(ratings: DataFrame, segments: DataFrame,
     Ratings are joined to users once (left, so the overall dimension keeps
     orphans) and aggregated with grouping sets: one (movie_id) set for the
     overall dimension and one (known user, segment, movie_id) set per user
-    dimension. Spark expands each joined row once per set inside generated
-    code and aggregates map-side before the only shuffle. Rows of unknown
-    users fall out of the user sets through the ``_known`` key.
+    dimension. The joined rows are first brought together by movie, in parts
+    of about equal size (a hot movie is split over several): a task then holds
+    the groups of a few movies only, however many rows it reads, and passes on
+    hardly more rows than there are groups. Rows of unknown users fall out of
+    the user sets through the ``_known`` key.
     """
     dims = dimensions or list(USER_DIMENSIONS)
     rated = ratings.select("user_id", "movie_id", "rating")
     seg = segments.select("user_id", *[F.col(USER_DIMENSIONS[d]).cast("string").alias(d) for d in dims],
                           F.lit(True).alias("_known"))
-    joined = rated.join(seg, "user_id", "left")
+    joined = rated.join(seg, "user_id", "left").drop("user_id").hint("rebalance", "movie_id")
     sets = [[F.col("movie_id")]] + [[F.col("_known"), F.col(d), F.col("movie_id")] for d in dims]
     grouped = joined.groupingSets(sets, "_known", *dims, "movie_id").agg(
         *[F.grouping(d).alias(f"_g_{d}") for d in dims], *_measures())

@@ -47,6 +47,13 @@ def test_per_segment_limits_before_the_shuffle(spark, data_root):
     assert plan.count("WindowGroupLimit") >= 2  # partial, then final
 
 
+def test_segment_groups_are_gathered_by_movie_before_they_are_counted(spark, data_root):
+    plan = plan_of(reports.segment_movie_stats(spark, f"{data_root}/sf0.01"))
+    tree = plan[:plan.index("(1) Scan")]
+    # Printed from the last step to the first: two aggregations, then the groups, then the shuffle.
+    assert "REBALANCE_PARTITIONS_BY_COL" in plan and tree.index("Expand") < tree.index("Exchange", tree.index("Expand")) < tree.index("Join")
+
+
 def test_repartitioned_inputs_give_the_same_rows(spark, data_root):
     from reelstats.operators import distributions as dist, prepare
     from reelstats.operators.stats import dimension_stats
