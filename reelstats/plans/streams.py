@@ -59,7 +59,8 @@ def stream_current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_rating_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    store, ckpt = _paths(spark, data_dir, "rating_sessions")
+    # Not "rating_sessions": checkpoints there belong to a query that kept its sessions in Spark's state.
+    store, ckpt = _paths(spark, data_dir, "sessions_of_visits")
     return jobs.rating_sessions(spark, _ratings(data_dir), store, ckpt)
 
 

@@ -19,7 +19,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -196,36 +196,42 @@ def current_ratings(spark: SparkSession, ratings: StreamSource, feed_lines: Stre
 
 # -- sittings ---------------------------------------------------------------------
 SESSIONS = S.struct_of(("user_id", S.L), ("session_start", S.TS), ("session_end", S.TS), ("ratings", S.L), ("movies", S.L))
-_MERGE_EARLY = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+# Ratings of one movie by one user within a half hour by the clock, which always belong to one session.
+_VISITS = S.struct_of(("user_id", S.L), ("movie_id", S.L), ("first_at", S.TS), ("last_at", S.TS), ("ratings", S.L))
+
+
+def _sessions(visits: DataFrame) -> DataFrame:
+    """Visits put together where a user's lie at most 30 minutes apart."""
+    earlier = Window.partitionBy("user_id").orderBy("first_at").rowsBetween(Window.unboundedPreceding, -1)
+    begins = F.when(F.col("first_at") <= F.max("last_at").over(earlier) + F.expr("INTERVAL 30 MINUTES"), 0).otherwise(1)
+    number = F.sum("begins").over(Window.partitionBy("user_id").orderBy("first_at").rowsBetween(Window.unboundedPreceding, 0))
+    return (visits.withColumn("begins", begins).withColumn("number", number).groupBy("user_id", "number")
+            .agg(F.min("first_at").alias("session_start"), F.max("last_at").alias("session_end"),
+                 F.sum("ratings").alias("ratings"), F.count_distinct("movie_id").alias("movies")))
 
 
 def rating_sessions(spark: SparkSession, ratings: StreamSource, store_root: str, checkpoint: str) -> DataFrame:
     """Each user's sittings: runs of ratings at most 30 minutes apart.
 
-    No watermark: a late row joins or connects sessions however late it
-    comes. Sessions of a user lie more than half an hour apart, so the time
-    span bounds a user's state, and the rows of a micro-batch are merged to
-    sessions before they are shuffled, so a user with very many ratings is no
-    burden. Rows without a user or a plausible time are left out.
+    Each micro-batch adds its rows, reduced to visits, to a stored table from
+    which the sessions are then formed anew; Spark keeps no sessions in
+    memory between micro-batches. No watermark: a late row joins or connects
+    sessions however late it comes. Rows without a user or a plausible time
+    are left out.
     """
     store = TableStore(spark, store_root)
     rows = (ratings.read(spark, S.RATINGS).select("user_id", "movie_id", event_time(F.col("epoch_s")).alias("at"))
             .filter(F.col("user_id").isNotNull() & F.col("at").isNotNull()))
-    # Times are whole milliseconds: the half one keeps rows exactly 30 minutes apart together.
-    sessions = (rows.groupBy("user_id", F.session_window("at", "30 minutes 500 microseconds"))
-                .agg(F.min("at").alias("session_start"), F.max("at").alias("session_end"),
-                     F.count(F.lit(1)).alias("ratings"), F.collect_set("movie_id").alias("seen")))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        if not _published(store, "rating_visits", batch_id):
+            visits = (batch.groupBy("user_id", "movie_id", F.floor(F.unix_millis("at") / 1800000))
+                      .agg(F.min("at").alias("first_at"), F.max("at").alias("last_at"), F.count(F.lit(1)).alias("ratings")))
+            store.append("rating_visits", visits, _VISITS, run_id=f"batch-{batch_id}")
         if not _published(store, "rating_sessions", batch_id):
-            store.write("rating_sessions", batch.withColumn("movies", F.size("seen")), SESSIONS, run_id=f"batch-{batch_id}")
-
-    before = spark.conf.get(_MERGE_EARLY)
-    spark.conf.set(_MERGE_EARLY, "true")
-    try:
-        _run(sessions.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
-    finally:
-        spark.conf.set(_MERGE_EARLY, before)
+            store.write("rating_sessions", _sessions(store.read_all("rating_visits", _VISITS)), SESSIONS, run_id=f"batch-{batch_id}")
+
+    _run(rows.writeStream.foreachBatch(publish), checkpoint)
     return store.read_or_empty("rating_sessions", SESSIONS)
 
 

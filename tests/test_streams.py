@@ -145,6 +145,7 @@ def test_late_rows_join_sessions_across_restarts(spark, data_dir, tmp_path):
         out = jobs.rating_sessions(spark, StreamSource(f"{landing}/*"), store, ckpt)
         seconds = [(F.unix_micros(c) / 1e6 - t0).alias(c) for c in ("session_start", "session_end")]
         assert set(map(tuple, out.select("user_id", *seconds, "ratings", "movies").collect())) == sessions
+    assert not os.path.exists(f"{ckpt}/state")  # sessions are kept in the stored table, not in memory
 
     files = split_into_files(f"{data_dir}/ratings.parquet", str(tmp_path / "parts"), "pos", 4)
     for _ in feed_in_two_steps(files, str(tmp_path / "whole")):
