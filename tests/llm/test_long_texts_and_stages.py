@@ -67,6 +67,21 @@ def test_long_words_get_the_usual_ids():
     assert codec.decode(ids) == [t.encode() for t in odd]
 
 
+@pytest.mark.skipif(not os.path.exists(RANKS), reason="TOKENIZER_DIR has no rank file")
+def test_short_words_need_no_database():
+    """Made-up words of up to 512 bytes get their usual ids from arrays alone, without opening a database."""
+    with open(RANKS, "rb") as file:
+        ranks = file.read()
+    usual = tiktoken.Encoding("own", pat_str=_STRETCH, special_tokens={},
+                              mergeable_ranks={base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())})
+    rng, codec = random.Random(3), byte_bpe.Codec(ranks)
+    texts = [" ".join("".join(rng.choice("aehnost\u00e9\u4e2d") for _ in range(rng.choice([1, 2, 5, 9, 120]))) for _ in range(50)) for _ in range(40)]
+    ids = codec.encode([*texts, "", "a", " "])
+    assert [np.frombuffer(i, "<u4").tolist() for i in ids] == [usual.encode_ordinary(t) for t in [*texts, "", "a", " "]]
+    assert codec.decode(ids) == [t.encode() for t in [*texts, "", "a", " "]]
+    assert codec.db is None
+
+
 def test_stages_keep_columns_and_take_odd_rows(spark, data_root):
     """Each stage over a table with nulls, repeated rows and empty texts, and over none at all."""
     folder = f"{data_root}/odd"
