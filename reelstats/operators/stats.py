@@ -62,36 +62,34 @@ def dimension_stats(ratings: DataFrame, segments: DataFrame, dimension: str) ->
 
 
 def segment_movie_stats(ratings: DataFrame, segments: DataFrame,
-                        dimensions: list[str] | None = None) -> DataFrame:
+                        dimensions: list[str] | None = None, hot: int = 2_000_000) -> DataFrame:
     """dimension, segment, movie_id, views, rating_sum, rating_count for the
     overall dimension and every user dimension, in one pass.
 
     Ratings are joined to users once (left, so the overall dimension keeps
-    orphans) and aggregated with grouping sets: one (movie_id) set for the
-    overall dimension and one (known user, segment, movie_id) set per user
-    dimension. The joined rows are first brought together by movie, in parts
-    of about equal size (a hot movie is split over several): a task then holds
-    the groups of a few movies only, however many rows it reads, and passes on
-    hardly more rows than there are groups. Rows of unknown users fall out of
-    the user sets through the ``_known`` key.
+    orphans) and brought together by movie, where each is counted in all its
+    segments. A task so holds the groups of its own movies only, and they are
+    final: groups, of which there may be nearly as many as ratings, never meet
+    in another task. Movies with more than ``hot`` ratings would fill a task
+    each; their few groups are counted where the ratings are and then added up.
     """
     dims = dimensions or list(USER_DIMENSIONS)
     rated = ratings.select("user_id", "movie_id", "rating")
     seg = segments.select("user_id", *[F.col(USER_DIMENSIONS[d]).cast("string").alias(d) for d in dims],
                           F.lit(True).alias("_known"))
-    joined = rated.join(seg, "user_id", "left").drop("user_id").hint("rebalance", "movie_id")
-    sets = [[F.col("movie_id")]] + [[F.col("_known"), F.col(d), F.col("movie_id")] for d in dims]
-    grouped = joined.groupingSets(sets, "_known", *dims, "movie_id").agg(
-        *[F.grouping(d).alias(f"_g_{d}") for d in dims], *_measures())
-    dimension = F.lit(OVERALL)
-    segment = F.lit(OVERALL_SEGMENT)
-    for d in reversed(dims):
-        dimension = F.when(F.col(f"_g_{d}") == 0, F.lit(d)).otherwise(dimension)
-        segment = F.when(F.col(f"_g_{d}") == 0, F.col(d)).otherwise(segment)
-    in_user_set = F.greatest(*[F.col(f"_g_{d}") == 0 for d in dims]) if dims else F.lit(False)
-    kept = grouped.filter(~in_user_set | F.col("_known").eqNullSafe(True))
-    return kept.select(dimension.alias("dimension"), segment.alias("segment"), "movie_id",
-                       "views", "rating_sum", "rating_count")
+    busy = F.broadcast(rated.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > hot)
+                       .select(F.col("movie_id").alias("_busy")))
+    is_busy = F.col("movie_id").eqNullSafe(F.col("_busy"))
+
+    def counted(joined: DataFrame) -> DataFrame:
+        placed = joined.select("movie_id", "rating", "_known", F.posexplode(F.array(F.lit(OVERALL_SEGMENT), *dims)).alias("_at", "segment"))
+        return (placed.filter((F.col("_at") == 0) | F.col("_known")).groupBy("movie_id", "_at", "segment").agg(*_measures()))
+
+    apart = counted(rated.join(busy, is_busy, "left_anti").join(seg, "user_id", "left").repartition("movie_id"))
+    spread = counted(rated.join(busy, is_busy, "left_semi").join(seg, "user_id", "left"))
+    names = F.array(*[F.lit(d) for d in [OVERALL, *dims]])
+    return apart.unionByName(spread).select(F.get(names, F.col("_at")).alias("dimension"), "segment", "movie_id",
+                                            "views", "rating_sum", "rating_count")
 
 
 def stats_of(stats: DataFrame, dimension: str) -> DataFrame:
