@@ -72,11 +72,13 @@ def segment_movie_stats(ratings: DataFrame, segments: DataFrame,
     final: groups, of which there may be nearly as many as ratings, never meet
     in another task. Movies with more than ``hot`` ratings would fill a task
     each; their few groups are counted where the ratings are and then added up.
+    The users of a task are kept in a hash table, so that the far more numerous
+    ratings pass by them and need not be sorted in memory.
     """
     dims = dimensions or list(USER_DIMENSIONS)
     rated = ratings.select("user_id", "movie_id", "rating")
     seg = segments.select("user_id", *[F.col(USER_DIMENSIONS[d]).cast("string").alias(d) for d in dims],
-                          F.lit(True).alias("_known"))
+                          F.lit(True).alias("_known")).hint("shuffle_hash")
     busy = F.broadcast(rated.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > hot)
                        .select(F.col("movie_id").alias("_busy")))
     is_busy = F.col("movie_id").eqNullSafe(F.col("_busy"))

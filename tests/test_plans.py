@@ -56,6 +56,19 @@ def test_segment_groups_are_gathered_by_movie_before_they_are_counted(spark, dat
     assert apart.index("Aggregate") < apart.index("Generate") < apart.index("Exchange")
 
 
+def test_ratings_are_not_sorted_to_find_their_users(spark):
+    from reelstats.operators.stats import USER_DIMENSIONS, segment_movie_stats
+    ratings = spark.range(9).selectExpr("id AS user_id", "id AS movie_id", "1 AS rating")
+    segs = spark.range(9).selectExpr("id AS user_id", *[f"'x' AS {c}" for c in USER_DIMENSIONS.values()])
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with many users
+    try:
+        plan = plan_of(segment_movie_stats(ratings, segs))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_busy_movies_have_the_same_segment_statistics(spark):
     """Made-up ratings of one busy movie and some others, with unknown users, null users and null segments."""
     from reelstats.operators.stats import dimension_stats, movie_stats, segment_movie_stats, stats_of
