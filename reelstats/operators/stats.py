@@ -102,8 +102,12 @@ def stats_of(stats: DataFrame, dimension: str) -> DataFrame:
 
 def add_up(parts: list[tuple[DataFrame, int]], keys: list[str]) -> DataFrame:
     """Statistics of several sets of ratings together; a part with sign -1 is
-    taken off. Groups that no rating is left in drop out."""
+    taken off. Groups that no rating is left in drop out.
+
+    Nearly every group occurs once in a part, so adding up before the shuffle
+    would only fill the memory of the tasks that read the parts.
+    """
     measures = [c for c in parts[0][0].columns if c not in keys]
     signed = [part.select(*keys, *[(F.col(c) * sign).alias(c) for c in measures]) for part, sign in parts]
-    return (reduce(DataFrame.unionByName, signed).groupBy(*keys)
+    return (reduce(DataFrame.unionByName, signed).repartition(*keys).groupBy(*keys)
             .agg(*[F.sum(c).cast("bigint").alias(c) for c in measures]).filter(F.col("views") > 0))
