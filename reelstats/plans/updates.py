@@ -33,6 +33,8 @@ USER_TABLE = S.struct_of(*[(f.name, f.dataType) for f in S.USERS], *ARRIVAL)
 APPLIED = S.struct_of(("drop_id", S.L))
 # The ratings log is written whole again once this many updates have extended it.
 MOST_EXTENSIONS = 60
+# Rows that one task compares; nearly all of them differ, and it holds each in memory.
+ROWS_COMPARED = 1_000_000
 
 
 def _refreshed(store: TableStore) -> bool:
@@ -114,12 +116,12 @@ def update_reports_from_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     return update_reports(spark, load_inputs(spark, data_dir), default_store_root(spark, data_dir) + "/nightly")
 
 
-def _difference(before: DataFrame, after: DataFrame) -> DataFrame:
+def _difference(before: DataFrame, after: DataFrame, tasks: int = 1) -> DataFrame:
     """Equal rows matched one for one: same_rows, removed_rows, added_rows."""
     columns = before.columns
     counted = (before.select(*columns, F.lit(1).alias("_old"), F.lit(0).alias("_new"))
                .unionByName(after.select(*columns, F.lit(0).alias("_old"), F.lit(1).alias("_new")))
-               .groupBy(*columns).agg(F.sum("_old").alias("_old"), F.sum("_new").alias("_new")))
+               .repartition(tasks, *columns).groupBy(*columns).agg(F.sum("_old").alias("_old"), F.sum("_new").alias("_new")))
     both = F.least("_old", "_new")
     return counted.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(name) for c, name in (
         (both, "same_rows"), (F.col("_old") - both, "removed_rows"), (F.col("_new") - both, "added_rows"))])
@@ -137,10 +139,12 @@ def compare_update(spark: SparkSession, inputs: Inputs, store_root: str) -> Data
         refresh(spark, inputs, store_root, run_id=f"refresh-{uuid.uuid4().hex}")
         store.refresh_manifest()
     draft = prepare_update(spark, inputs, store)
+    published, drafted = store.stored_tables(), draft.stored_tables()
     rows = []
     for name, schema in REPORT_SCHEMAS.items():
         if not name.startswith("_"):
-            found = _difference(store.read(name, schema), draft.read(name, schema)).first()
+            tasks = 1 + (published[name] + drafted[name]) // ROWS_COMPARED
+            found = _difference(store.read(name, schema), draft.read(name, schema), tasks).first()
             rows.append((name, *found))
     return spark.createDataFrame(rows, "table_name string, same_rows long, removed_rows long, added_rows long")
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelstats.operators import feeds
+from reelstats.operators.stats import add_up
 from reelstats.plans import updates
 from reelstats.plans.refresh import REPORT_SCHEMAS, STORED_TABLES, refresh
 from reelstats.sources import schemas as S
@@ -13,6 +14,7 @@ from reelstats.sources.store import Draft, TableStore
 from reelstats.sources.tables import Inputs, load_inputs
 from tests.compare import normalized
 from tests.fixture import write_fixture
+from tests.test_plans import plan_of
 
 
 @dataclass
@@ -85,3 +87,17 @@ def test_a_stopped_update_changes_nothing_and_is_done_again(spark, scratch, monk
     assert contents(spark, f"{scratch}/store") == before
     updates.update_reports(spark, inputs, f"{scratch}/store")
     assert contents(spark, f"{scratch}/store") == after
+
+
+def test_rows_are_gathered_before_they_are_added_up_or_compared(spark):
+    """A task that reads a large part of a table must not hold all of its rows."""
+    rows = spark.range(60).selectExpr("id % 20 AS k", "1L AS views")
+    added = add_up([(rows, 1), (rows.limit(40), -1)], ["k"])
+    assert added.agg(F.sum("views")).first()[0] == 20
+    plan = plan_of(added)
+    tree = plan[:plan.index("(1) ")]
+    assert "Aggregate" not in tree[tree.index("Exchange"):tree.index("Union")]
+    plan = plan_of(updates._difference(rows, rows.limit(40), 3))
+    tree = plan[:plan.index("(1) ")]
+    assert "REPARTITION_BY_NUM" in plan and "Aggregate" not in tree[tree.rindex("Exchange", 0, tree.index("Union")):tree.index("Union")]
+    assert tuple(updates._difference(rows, rows.limit(40), 3).first()) == (40, 20, 0)
