update_reports_from_drops: search the ratings log once for changed users

Symptom: With 8.1 million ratings a first update read 97.5 million rows, and repeated runs in one session filled the driver's memory.
Evidence: The ratings of users whose details changed were a lazy join with the log, and the statistics used it four times: each use scanned the log again.
Fix: These ratings are written to the run's work folder once, and the statistics read them there.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1841 -> 1856 s, shuffle 6.03 -> 6.00 GB, spill 0.00 -> 0.00 GB, read 6.89 -> 5.34 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 8017 -> 7742 s, shuffle 42.54 -> 42.09 GB, spill 0.00 -> 0.00 GB, read 50.17 -> 34.76 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1882 -> 1906 s, shuffle 5.38 -> 5.34 GB, spill 0.00 -> 0.00 GB, read 7.72 -> 5.64 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -75,7 +75,9 @@ def prepare_update(spark: SparkSession, inputs: Inputs, store: TableStore, n: in
                     [F.col(c).eqNullSafe(F.col(f"old_{c}")) for c in before.columns], "left_anti")
     same.select("user_id").write.parquet(f"{work}/changed_users")
     changed = spark.read.schema("user_id long").parquet(f"{work}/changed_users")
-    moved = old_ratings.select("user_id", "movie_id", "rating").join(changed, "user_id", "left_semi")
+    # Few of the log's ratings, which the statistics read several times: they are looked up once.
+    old_ratings.select("user_id", "movie_id", "rating").join(changed, "user_id", "left_semi").write.parquet(f"{work}/moved")
+    moved = spark.read.schema(old_ratings.select("user_id", "movie_id", "rating").schema).parquet(f"{work}/moved")
     arrived = moved.unionByName(new_ratings.drop("epoch_s"))
     run.tables({
         "_segment_movie_stats": lambda: add_up(

@@ -89,6 +89,21 @@ def test_a_stopped_update_changes_nothing_and_is_done_again(spark, scratch, monk
     assert contents(spark, f"{scratch}/store") == after
 
 
+def test_statistics_of_an_update_do_not_read_the_ratings_log(spark, scratch, monkeypatch):
+    """Only the ratings of changed users count again; the log is searched for them once, beforehand."""
+    inputs = load_inputs(spark, write_fixture(spark, f"{scratch}/data"))
+    refresh(spark, inputs, f"{scratch}/store", run_id="first")
+    read, write = {}, TableStore.write
+
+    def noted(self, name, df, *args, **kwargs):
+        read[name] = df.inputFiles()
+        return write(self, name, df, *args, **kwargs)
+
+    monkeypatch.setattr(TableStore, "write", noted)
+    updates.update_reports(spark, inputs, f"{scratch}/store")
+    assert read["_segment_movie_stats"] and not [f for f in read["_segment_movie_stats"] if "/store/ratings/" in f]
+
+
 def test_rows_are_gathered_before_they_are_added_up_or_compared(spark):
     """A task that reads a large part of a table must not hold all of its rows."""
     rows = spark.range(60).selectExpr("id % 20 AS k", "1L AS views")
