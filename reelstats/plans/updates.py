compare_refreshes: compare only the folders that two versions do not share

Symptom: To show what new drops change, all ratings were read twice and shuffled on all columns, though the log only grows at its end.
Evidence: With 0.8 million ratings, 29 of 89 MB shuffled came from comparing the log with itself and its new rows.
Fix: Rows in folders that belong to both versions of a table match themselves and are counted from the manifest; the other folders are compared row by row as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1912 -> 1901 s, shuffle 9.39 -> 6.25 GB, spill 0.00 -> 0.00 GB, read 9.27 -> 5.51 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 10242 -> 7556 s, shuffle 63.64 -> 43.70 GB, spill 0.39 -> 0.00 GB, read 64.54 -> 35.79 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 705 -> 537 MB; with hot keys, at 1 GB of input CPU 3058 -> 1672 s, shuffle 8.66 -> 5.61 GB, spill 0.00 -> 0.00 GB, read 10.04 -> 5.80 GB, longest task 38 -> 13 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -145,9 +145,12 @@ def compare_update(spark: SparkSession, inputs: Inputs, store_root: str) -> Data
     rows = []
     for name, schema in REPORT_SCHEMAS.items():
         if not name.startswith("_"):
-            tasks = 1 + (published[name] + drafted[name]) // ROWS_COMPARED
-            found = _difference(store.read(name, schema), draft.read(name, schema), tasks).first()
-            rows.append((name, *found))
+            # The rows of an extended table lie in the same folders as before, so each has its match.
+            shared = set(store.paths_of(name)) & set(draft.paths_of(name))
+            kept = published[name] if shared else 0
+            tasks = 1 + (published[name] + drafted[name] - 2 * kept) // ROWS_COMPARED
+            same, removed, added = _difference(store.read(name, schema, shared), draft.read(name, schema, shared), tasks).first()
+            rows.append((name, kept + same, removed, added))
     return spark.createDataFrame(rows, "table_name string, same_rows long, removed_rows long, added_rows long")
 
 

@@ -95,11 +95,15 @@ class TableStore:
             version = entries[version].extends
         return paths
 
-    def read(self, name: str, schema: StructType) -> DataFrame:
-        """The newest snapshot of a table, with its declared schema."""
+    def read(self, name: str, schema: StructType, without: set[str] = frozenset()) -> DataFrame:
+        """The newest snapshot of a table, with its declared schema; rows in
+        the folders ``without`` are left out."""
         paths = self.paths_of(name)
         if not paths:
             raise KeyError(f"no stored table named {name!r} in {self.root}")
+        paths = [p for p in paths if p not in without]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
         return self.spark.read.format(self.fmt).options(**self.options).schema(schema).load(paths)
 
     def read_or_empty(self, name: str, schema: StructType) -> DataFrame:

@@ -104,6 +104,27 @@ def test_statistics_of_an_update_do_not_read_the_ratings_log(spark, scratch, mon
     assert read["_segment_movie_stats"] and not [f for f in read["_segment_movie_stats"] if "/store/ratings/" in f]
 
 
+def test_a_comparison_reads_only_the_new_rows_of_an_extended_table(spark, scratch, monkeypatch):
+    inputs = load_inputs(spark, write_fixture(spark, f"{scratch}/data"))
+    refresh(spark, inputs, f"{scratch}/store", run_id="first")
+    log = TableStore(spark, f"{scratch}/store").read("ratings", S.CLEAN_RATINGS)
+    read, difference = set(), updates._difference
+
+    def noted(before, after, tasks):
+        read.update(before.inputFiles() + after.inputFiles())
+        return difference(before, after, tasks)
+
+    monkeypatch.setattr(updates, "_difference", noted)
+    changes = {r.table_name: tuple(r)[1:] for r in updates.compare_update(spark, inputs, f"{scratch}/store").collect()}
+    assert changes["ratings"] == (log.count(), 0, 2)
+    assert [f for f in read if "/store/ratings/" in f] and not read & set(log.inputFiles())
+    # Without new drops every row stays.
+    updates.update_reports(spark, inputs, f"{scratch}/store")
+    changes = updates.compare_update(spark, inputs, f"{scratch}/store").collect()
+    assert len(changes) == len(STORED_TABLES) and not any(r.removed_rows or r.added_rows for r in changes)
+    assert {r.table_name: r.same_rows for r in changes}["ratings"] == log.count() + 2
+
+
 def test_rows_are_gathered_before_they_are_added_up_or_compared(spark):
     """A task that reads a large part of a table must not hold all of its rows."""
     rows = spark.range(60).selectExpr("id % 20 AS k", "1L AS views")
