@@ -62,7 +62,8 @@ def dimension_stats(ratings: DataFrame, segments: DataFrame, dimension: str) ->
 
 
 def segment_movie_stats(ratings: DataFrame, segments: DataFrame,
-                        dimensions: list[str] | None = None, hot: int = 2_000_000) -> DataFrame:
+                        dimensions: list[str] | None = None, hot: int = 2_000_000,
+                        per_movie: DataFrame | None = None) -> DataFrame:
     """dimension, segment, movie_id, views, rating_sum, rating_count for the
     overall dimension and every user dimension, in one pass.
 
@@ -74,13 +75,16 @@ def segment_movie_stats(ratings: DataFrame, segments: DataFrame,
     each; their few groups are counted where the ratings are and then added up.
     The users of a task are kept in a hash table, so that the far more numerous
     ratings pass by them and need not be sorted in memory.
+
+    ``per_movie``, the ``movie_stats`` of the same ratings, saves counting them
+    again to find the movies with more than ``hot``.
     """
     dims = dimensions or list(USER_DIMENSIONS)
     rated = ratings.select("user_id", "movie_id", "rating")
     seg = segments.select("user_id", *[F.col(USER_DIMENSIONS[d]).cast("string").alias(d) for d in dims],
                           F.lit(True).alias("_known")).hint("shuffle_hash")
-    busy = F.broadcast(rated.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > hot)
-                       .select(F.col("movie_id").alias("_busy")))
+    views = movie_stats(ratings) if per_movie is None else per_movie
+    busy = F.broadcast(views.filter(F.col("views") > hot).select(F.col("movie_id").alias("_busy")))
     is_busy = F.col("movie_id").eqNullSafe(F.col("_busy"))
 
     def counted(joined: DataFrame) -> DataFrame:

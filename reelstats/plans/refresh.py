@@ -134,13 +134,13 @@ def refresh(spark: SparkSession, inputs: Inputs, store_root: str, run_id: str =
     base = BaseTables(inputs).clean()
     movies = inputs.movies
     segments = prepare.user_segments(inputs.users, prepare.zip_state_lookup(inputs.zip_codes))
+    per_movie = run.table("_movie_stats", lambda: movie_stats(inputs.ratings))
     # Largest job first, so it never waits for a free thread.
     first = run.tables({
-        "_segment_movie_stats": lambda: segment_movie_stats(inputs.ratings, segments),
-        "_movie_stats": lambda: movie_stats(inputs.ratings),
+        "_segment_movie_stats": lambda: segment_movie_stats(inputs.ratings, segments, per_movie=per_movie),
         **{name: (lambda n=name: base.cleaned[n]) for name in BASE_TABLES},
     })
-    _store_reports(run, movies, first["_movie_stats"], first["_segment_movie_stats"], n)
+    _store_reports(run, movies, per_movie, first["_segment_movie_stats"], n)
     rows = [(name, run.counts[name]) for name in STORED_TABLES]
     return spark.createDataFrame(rows, S.TABLE_COUNT)
 

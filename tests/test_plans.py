@@ -69,6 +69,18 @@ def test_ratings_are_not_sorted_to_find_their_users(spark):
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def test_known_movie_statistics_save_a_scan_of_the_ratings(spark, data_root, scratch):
+    from reelstats.operators import prepare
+    from reelstats.operators.stats import movie_stats, segment_movie_stats
+    from reelstats.sources.tables import load_inputs
+    inp = load_inputs(spark, f"{data_root}/sf0.001")
+    segs = prepare.user_segments(inp.users, prepare.zip_state_lookup(inp.zip_codes))
+    movie_stats(inp.ratings).write.parquet(f"{scratch}/per_movie")
+    plan = plan_of(segment_movie_stats(inp.ratings, segs, per_movie=spark.read.parquet(f"{scratch}/per_movie")))
+    assert "ReadSchema: struct<user_id:bigint,movie_id:bigint,rating:int>" in plan
+    assert "ReadSchema: struct<movie_id:bigint>" not in plan  # the ratings, counted by movie
+
+
 def test_busy_movies_have_the_same_segment_statistics(spark):
     """Made-up ratings of one busy movie and some others, with unknown users, null users and null segments."""
     from reelstats.operators.stats import dimension_stats, movie_stats, segment_movie_stats, stats_of
@@ -80,6 +92,8 @@ def test_busy_movies_have_the_same_segment_statistics(spark):
     some, none = (segment_movie_stats(ratings, segs, hot=hot).cache() for hot in (100, 10**9))
     assert movie_stats(ratings).filter("views > 100").count() == 1
     assert normalized(some.collect()) == normalized(none.collect())
+    given = segment_movie_stats(ratings, segs, hot=100, per_movie=movie_stats(ratings).cache())
+    assert normalized(given.collect()) == normalized(none.collect())
     for dimension in ("state", "age_group"):
         assert normalized(stats_of(some, dimension).collect()) == normalized(dimension_stats(ratings, segs, dimension).collect())
     assert normalized(stats_of(some, "overall").drop("segment").collect()) == normalized(
